@@ -23,21 +23,31 @@ def _ordered(col: str, descending: bool):
 
 
 def rank_over_all(
-    df: DataFrame, score: str, out: str, *, dense: bool = False, descending: bool = True
+    df: DataFrame,
+    score: str,
+    out: str,
+    *,
+    dense: bool = False,
+    descending: bool = True,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``out``: rank (1 + rows with a better score) or dense rank of ``score`` over all rows.
+    """Add ``out``: rank (1 + rows with a better score) or dense rank of ``score`` over all rows,
+    or within each value of the ``within`` columns when given.
 
     NULL scores sort last when descending; ranks are ``int``.
     """
-    counts = df.groupBy(score).agg(F.count(F.lit(1)).alias("_rows"))
-    w = Window.orderBy(_ordered(score, descending))
+    within = list(within)
+    counts = df.groupBy(*within, score).agg(F.count(F.lit(1)).alias("_rows"))
+    w = Window.partitionBy(*within).orderBy(_ordered(score, descending))
     if dense:
         ranked = counts.withColumn(out, F.dense_rank().over(w))
     else:
         before = F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, -1))
         ranked = counts.withColumn(out, F.coalesce(before, F.lit(0)) + 1)
-    ranked = ranked.select(F.col(score).alias("_score"), F.col(out).cast("int").alias(out))
-    return df.join(ranked, df[score].eqNullSafe(ranked["_score"]), "inner").drop("_score")
+    ranked = ranked.select(*[F.col(c).alias(f"_w_{c}") for c in within], F.col(score).alias("_score"),
+                           F.col(out).cast("int").alias(out))
+    cond = [df[c].eqNullSafe(ranked[f"_w_{c}"]) for c in within] + [df[score].eqNullSafe(ranked["_score"])]
+    return df.join(ranked, cond, "inner").drop("_score", *[f"_w_{c}" for c in within])
 
 
 def rank_in_group(
