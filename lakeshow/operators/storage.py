@@ -157,3 +157,17 @@ class Lakehouse:
         parts = self.partition_columns(layer, table) if partition_by is None else list(partition_by)
         cols = [f.name for f in current.schema.fields]
         return self.write(transform(current).select(*cols), layer, table, partition_by=parts)
+
+
+def overwrite_partitions(lake: Lakehouse, df: DataFrame, layer: str, table: str) -> DataFrame:
+    """Replace only the partitions of ``layer.table`` that ``df`` holds rows for (dynamic
+    partition overwrite); other partitions keep their files untouched."""
+    name = lake.name(layer, table)
+    current = lake.table(layer, table)
+    ordered = align_to_table(df, current.schema, "strict").select(*[f"`{f.name}`" for f in current.schema.fields])
+    parts = lake.partition_columns(layer, table)
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(lake.location(layer, table)))
+    lake.spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+    lake.spark.catalog.refreshTable(name)
+    return lake.table(layer, table)
