@@ -13,7 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ZORDER_BITS = 16
+ROWS_PER_FILE = 1_000_000
+
+
+def target_files(df: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Number of output files for ``df`` at about ``rows_per_file`` rows each (one count job)."""
+    return max(1, -(-df.count() // rows_per_file))
+
+
+def table_checksum(df: DataFrame) -> DataFrame:
+    """Order-independent fingerprint of a table's rows: (row count, sum of row hashes).
+    Two tables with equal fingerprints hold the same multiset of rows (up to hash collisions)."""
+    h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h), F.lit(0)).alias("hash_sum"))
 
 
 def cluster_within_partitions(

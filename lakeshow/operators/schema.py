@@ -92,10 +92,11 @@ def align_to_table(df: DataFrame, table_schema: StructType, policy: str) -> Data
     ``replace`` takes the incoming schema as is. ``strict`` rejects extra columns and type
     changes and fills missing columns with NULL, in the table's column order. ``merge`` rejects
     type changes, fills missing columns with NULL and appends new columns at the end.
+    ``exact`` accepts only the table's columns and types (in any order).
     """
     if policy == "replace":
         return df
-    if policy not in ("strict", "merge"):
+    if policy not in ("strict", "merge", "exact"):
         raise ValueError(f"unknown schema policy: {policy}")
     incoming = {f.name: f.dataType for f in df.schema.fields}
     current = {f.name: f.dataType for f in table_schema.fields}
@@ -109,8 +110,11 @@ def align_to_table(df: DataFrame, table_schema: StructType, policy: str) -> Data
             "type change for "
             + ", ".join(f"{n} ({current[n].simpleString()} -> {incoming[n].simpleString()})" for n in changed)
         )
-    if extra and policy == "strict":
+    if extra and policy in ("strict", "exact"):
         problems.append("columns not in the table: " + ", ".join(extra))
+    missing = [f.name for f in table_schema.fields if f.name not in incoming]
+    if missing and policy == "exact":
+        problems.append("columns missing from the batch: " + ", ".join(missing))
     if problems:
         raise SchemaContractError(f"{policy} write rejected: " + "; ".join(problems))
     cols = [
