@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshow.functions.columns import round2
-from lakeshow.operators.layout import compact_cluster, zorder
+from lakeshow.operators.layout import compact_cluster
 from lakeshow.operators.ranking import rank_in_group, rank_over_all
 from lakeshow.operators.storage import Lakehouse
 from lakeshow.plans.silver import silver_cast, silver_episodes, silver_shows
@@ -71,9 +71,9 @@ def gold_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def clustered(table: str, df: DataFrame) -> DataFrame:
-    """Lay out a gold table on its lookup columns (Z-order for two, a sort for one)."""
-    cols = GOLD_CLUSTERING[table]
-    return zorder(df, cols) if len(cols) > 1 else compact_cluster(df, cols)
+    """Sort a gold table on its lookup columns as it is written (Z-order interleaving of
+    several columns is the separate optimize step)."""
+    return compact_cluster(df, GOLD_CLUSTERING[table])
 
 
 def write_gold(lake: Lakehouse, table: str, df: DataFrame) -> DataFrame:

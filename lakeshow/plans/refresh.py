@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,14 +87,20 @@ def _layer_frames(spark: SparkSession, data_dir: str, layer: str, lake: Lakehous
             "most_common_genres": gold.most_common_genres(shows)}
 
 
+def _write_all(writes: list[Callable[[], object]]) -> None:
+    """Run independent table writes as concurrent Spark jobs; re-raise the first failure after
+    all have finished (each write is a version swap, so a failed one leaves its old table)."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 def _write_layer(spark: SparkSession, data_dir: str, layer: str, lake: Lakehouse, at) -> None:
     frames = _layer_frames(spark, data_dir, layer, lake, at)
     if layer == "gold":
-        for table, df in frames.items():
-            gold.write_gold(lake, table, df)
+        _write_all([lambda t=t, df=df: gold.write_gold(lake, t, df) for t, df in frames.items()])
         return
-    for table, df in frames.items():
-        lake.write(df, layer, table)
+    _write_all([lambda t=t, df=df: lake.write(df, layer, t) for t, df in frames.items()])
     if layer == "silver":
         fact = fact_show_data(lake.table("silver", "episodes"), lake.table("silver", "shows"),
                               lake.table("silver", "cast"), at)
