@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshow.operators.storage import Lakehouse, overwrite_partitions, scratch_dir
+from lakeshow.operators.storage import Lakehouse, overwrite_partitions, remove_own_dir, scratch_dir
 from lakeshow.operators.versions import latest_per_key
 from lakeshow.plans.silver import SILVER_CAST_COLUMNS, SILVER_EPISODES_COLUMNS, silver_cast
 from lakeshow.functions.columns import key_from_path
@@ -150,7 +150,10 @@ def build_replace_refetched_cast(spark: SparkSession, data_dir: str, lake: Lakeh
     # The rows to write are materialised first: the write replaces files the plan reads.
     staged_path = scratch_dir(spark, "cast_replace")
     staged.write.parquet(staged_path)
-    overwrite_partitions(lake, spark.read.parquet(staged_path), "silver", "cast_replaced")
+    try:
+        overwrite_partitions(lake, spark.read.parquet(staged_path), "silver", "cast_replaced")
+    finally:
+        remove_own_dir(spark, staged_path)
     return lake.table("silver", "cast_replaced").select(*SILVER_CAST_COLUMNS, "source")
 
 

@@ -1,0 +1,58 @@
+"""Keyed result tables fed by micro-batches.
+
+A micro-batch's rows replace the table rows with the same key. The table is partitioned by a
+hash bucket of the key and each batch rewrites only the buckets it touches (dynamic partition
+overwrite), so cost follows the batch, not the table. Replaying a batch gives the same table,
+which is what makes ``foreachBatch`` sinks exactly-once across restarts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeshow.operators.storage import Lakehouse, overwrite_partitions, remove_own_dir, scratch_dir
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def upsert(
+    lake: Lakehouse,
+    layer: str,
+    table: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    buckets: int = 64,
+    prefer: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> None:
+    """Replace rows of ``layer.table`` by key with ``updates`` (created on first use).
+
+    ``prefer(current, updates)`` may filter the updates first, e.g. to keep only rows newer
+    than the stored ones. Updates must hold one row per key."""
+    keys = list(keys)
+    staged = updates.withColumn(BUCKET, bucket_of(keys, buckets))
+    if not lake.exists(layer, table):
+        lake.write(staged, layer, table, partition_by=[BUCKET])
+        return
+    current = lake.table(layer, table)
+    if prefer is not None:
+        staged = prefer(current, staged)
+    touched = staged.select(BUCKET).distinct()
+    cur = current.join(touched, BUCKET, "left_semi")
+    kept = cur.join(staged.select(*keys), [cur[k].eqNullSafe(staged[k]) for k in keys], "left_anti")
+    merged = kept.unionByName(staged.select(*current.columns))
+    # The new bucket contents are written aside first (the overwrite replaces the files they
+    # are read from), then swapped in; the staging copy is removed afterwards.
+    spark = lake.spark
+    staging = scratch_dir(spark, f"upsert-{table}")
+    merged.write.parquet(staging)
+    try:
+        overwrite_partitions(lake, spark.read.parquet(staging), layer, table)
+    finally:
+        remove_own_dir(spark, staging)
