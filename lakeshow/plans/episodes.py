@@ -13,6 +13,7 @@ from lakeshow.functions.columns import iso_date, year_or_unknown
 from lakeshow.functions.text import html_to_text
 from lakeshow.operators.ranking import top_k_with_ties
 from lakeshow.operators.sequence import with_previous
+from lakeshow.operators.similarity import similar_pairs
 from lakeshow.operators.skew import DEFAULT_ROWS_PER_TASK, SALT, salt_plan, salt_rows
 from lakeshow.plans.silver import current_episodes, silver_episodes
 from lakeshow.sources.landed import EPISODES, read_raw
@@ -116,6 +117,22 @@ def summary_plain_text(episodes: DataFrame) -> DataFrame:
     )
 
 
+def summary_shingles(plain: DataFrame) -> DataFrame:
+    """Distinct three-word shingles of each lower-cased plain-text summary (summaries under
+    three words are skipped). One regular expression finds the overlapping word triples, so
+    the text is scanned once per row."""
+    low = F.lower("plain_text")
+    grams = F.regexp_extract_all(low, F.lit(r"(?<=^| )(?=([^ ]+ [^ ]+ [^ ]+))"), 1)
+    return plain.select("episode_id", F.array_distinct(grams).alias("shingles")).where(F.size("shingles") > 0)
+
+
+def near_duplicate_summaries(episodes: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Pairs of different episodes whose summary shingle sets have Jaccard >= ``threshold``,
+    found by an exact prefix-filtered similarity join (no all-pairs comparison)."""
+    pairs = similar_pairs(summary_shingles(summary_plain_text(episodes)), threshold, "episode_id", "shingles")
+    return pairs.select(F.col("a").alias("episode_a"), F.col("b").alias("episode_b"), "similarity")
+
+
 def approx_runtime_quantiles(eps: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact count and approximate median and 90th percentile of runtime per episode type.
     Quantile sketches merge map-side, so a large type is summarised without a sort."""
@@ -160,6 +177,7 @@ def build_show_hiatuses(spark, data_dir): return show_hiatuses(_silver(spark, da
 def build_episodes_by_weekday(spark, data_dir): return episodes_by_weekday(_silver(spark, data_dir))
 def build_top_episodes_per_show(spark, data_dir): return top_episodes_per_show(_silver(spark, data_dir))
 def build_episode_numbering_gaps(spark, data_dir): return episode_numbering_gaps(_silver(spark, data_dir))
+def build_near_duplicate_summaries(spark, data_dir): return near_duplicate_summaries(read_raw(spark, data_dir, EPISODES))
 def build_summary_plain_text(spark, data_dir): return summary_plain_text(read_raw(spark, data_dir, EPISODES))
 def build_approx_runtime_quantiles(spark, data_dir): return approx_runtime_quantiles(_silver(spark, data_dir))
 def build_sample_episodes_by_show(spark, data_dir): return sample_episodes_by_show(_silver(spark, data_dir))
