@@ -183,7 +183,7 @@ def build_approx_runtime_quantiles(spark, data_dir): return approx_runtime_quant
 def build_sample_episodes_by_show(spark, data_dir): return sample_episodes_by_show(_silver(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the exact episode analytics, over the silver episodes SQL.
+# Expected-result SQL (DuckDB) for the exact episode analytics, over the silver episodes SQL.
 def _over_silver(body: str) -> str:
     from lakeshow.plans.silver import SILVER_EPISODES_SQL
 

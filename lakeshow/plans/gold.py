@@ -103,7 +103,7 @@ def build_most_common_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_gold_table(spark, data_dir, "most_common_genres")
 
 
-# Reference SQL (DuckDB) for the gold tables, built on the silver reference SQL.
+# Expected-result SQL (DuckDB) for the gold tables, built on the silver reference SQL.
 def _with_silver(body: str) -> str:
     from lakeshow.plans.silver import SILVER_CAST_SQL, SILVER_EPISODES_SQL, SILVER_SHOWS_SQL
 

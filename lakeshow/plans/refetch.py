@@ -157,7 +157,7 @@ def build_replace_refetched_cast(spark: SparkSession, data_dir: str, lake: Lakeh
     return lake.table("silver", "cast_replaced").select(*SILVER_CAST_COLUMNS, "source")
 
 
-# Reference SQL (DuckDB) for the response views.
+# Expected-result SQL (DuckDB) for the response views.
 _USABLE = r"""r AS (SELECT *, regexp_replace(body, '^\s+|\s+$', '', 'g') AS tb,
                  TRY_CAST(NULLIF(regexp_extract(url, '/shows/(\d+)/(?:episodes|cast)', 1), '') AS BIGINT) AS show_id
           FROM api_responses),

@@ -74,7 +74,7 @@ def report_top_runtime_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_runtime_seasons(g["episodes_per_season"], g["avg_runtime_per_show"])
 
 
-# Reference SQL (DuckDB) for the reports, over the gold reference SQL.
+# Expected-result SQL (DuckDB) for the reports, over the gold reference SQL.
 def _with_gold(body: str) -> str:
     from lakeshow.plans.gold import AVG_RUNTIME_PER_SHOW_BODY, EPISODES_PER_SEASON_BODY, _with_silver
 

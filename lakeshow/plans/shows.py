@@ -136,7 +136,7 @@ def build_premiere_year_cohorts(spark, data_dir): return premiere_year_cohorts(r
 def build_title_search_index(spark, data_dir): return title_search_index(read_raw(spark, data_dir, SHOWS))
 
 
-# Reference SQL (DuckDB) for the exact show analytics.
+# Expected-result SQL (DuckDB) for the exact show analytics.
 def _over_shows(body: str) -> str:
     from lakeshow.plans.silver import CURRENT_SHOWS_SQL, SILVER_SHOWS_SQL
 

@@ -119,7 +119,7 @@ def build_silver_cast(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     return lake.write(silver_cast(read_raw(spark, data_dir, CAST)), "silver", "cast")
 
 
-# Reference SQL (DuckDB, over the raw tables as views) stating what each silver table holds.
+# Expected-result SQL (DuckDB, over the raw tables as views) stating what each silver table holds.
 CURRENT_SHOWS_SQL = """
 SELECT * FROM tv_shows
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC, landed_at DESC) = 1
