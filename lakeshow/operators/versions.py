@@ -25,7 +25,7 @@ def latest_per_key(
     """
     keys = [key] if isinstance(key, str) else list(key)
     carried = [c for c in (columns or df.columns) if c not in keys]
-    packed = F.struct(*[F.col(f"`{c}`") for c in carried])
     rank = F.struct(*[F.col(f"`{c}`") for c in order])
-    out = df.groupBy(*keys).agg(F.max_by(packed, rank).alias("_v"))
-    return out.select(*keys, *[F.col("_v").getField(c).alias(c) for c in carried])
+    # One max_by per column (not one over a packed struct): columns a query never reads are
+    # pruned from the aggregate by the optimizer, and from there out of the Parquet scan.
+    return df.groupBy(*keys).agg(*[F.max_by(F.col(f"`{c}`"), rank).alias(c) for c in carried])
