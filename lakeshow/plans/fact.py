@@ -88,3 +88,23 @@ def write_fact(lake: Lakehouse, fact: DataFrame) -> DataFrame:
 
 def build_fact_show_data(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, at=None) -> DataFrame:
     return write_fact(lake or Lakehouse(spark), fact_from_raw(spark, data_dir, at))
+
+
+# Expected-result SQL (DuckDB) for the fact rows, without the run timestamp.
+def _fact_sql() -> str:
+    from lakeshow.plans.silver import SILVER_CAST_SQL, SILVER_EPISODES_SQL, SILVER_SHOWS_SQL
+
+    return rf"""
+WITH silver_episodes AS ({SILVER_EPISODES_SQL}), silver_shows AS ({SILVER_SHOWS_SQL}), silver_cast AS ({SILVER_CAST_SQL}),
+e AS (SELECT *, regexp_extract(trim(airdate, ' '), '^(\d{{4}})(?:-(\d{{1,2}})(?:-(\d{{1,2}}))?)?$', ['y', 'm', 'd']) AS p
+      FROM silver_episodes)
+SELECT DISTINCT e.show_id, s.show_name, s.language, s.genre, e.season, e.episode_name, e.airdate, e.runtime,
+       c.person_name AS cast_name, c.character_name,
+       CAST(coalesce(year(try_strptime(
+         CASE WHEN p.y <> '' THEN p.y || '-' || lpad(coalesce(nullif(p.m, ''), '1'), 2, '0') || '-'
+              || lpad(coalesce(nullif(p.d, ''), '1'), 2, '0') END, '%Y-%m-%d')), 9999) AS INTEGER) AS airdate_year
+FROM e LEFT JOIN silver_shows s ON s.show_id = e.show_id LEFT JOIN silver_cast c ON c.show_id = e.show_id
+"""
+
+
+FACT_SHOW_DATA_ROWS_SQL = _fact_sql()
