@@ -54,3 +54,76 @@ def label_propagation(edges: DataFrame, node: str = "person_id", via: str = "sho
         best = votes.groupBy(node).agg(F.min(F.struct((-F.col("n")).alias("neg"), "label")).alias("b"))
         labels = _cut(labels.join(best, node, "left").select(node, F.coalesce("b.label", "label").alias("label")))
     return labels
+
+
+def _both_directions(pairs: DataFrame) -> DataFrame:
+    """(u, v, m) rows for each unordered pair (a, b, shared), in both directions."""
+    return pairs.select(F.col("a").alias("u"), F.col("b").alias("v"), F.col("shared").alias("m")).unionByName(
+        pairs.select(F.col("b").alias("u"), F.col("a").alias("v"), F.col("shared").alias("m")))
+
+
+def costar_degrees(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Distinct co-stars per person: sum over its shows of (cast size - 1), less the extra
+    counts of co-stars met in several shows (from the shared pairs)."""
+    sizes = edges.groupBy("show_id").agg(F.count(F.lit(1)).alias("n"))
+    raw = edges.join(sizes, "show_id").groupBy("person_id").agg(F.sum(F.col("n") - 1).alias("raw"))
+    extra = _both_directions(pairs).groupBy(F.col("v").alias("person_id")).agg(F.sum(F.col("m") - 1).alias("extra"))
+    return raw.join(extra, "person_id", "left").select(
+        "person_id", (F.col("raw") - F.coalesce("extra", F.lit(0))).cast("bigint").alias("degree"))
+
+
+def _neighbour_sum(edges: DataFrame, directed: DataFrame, values: DataFrame, value: str) -> DataFrame:
+    """For every person v: the sum of ``value`` over its distinct co-stars u (u != v), from
+    per-show totals corrected for co-stars met in several shows."""
+    per_show = edges.join(values, "person_id").groupBy("show_id").agg(F.sum(value).alias("t"))
+    through = edges.join(per_show, "show_id").groupBy("person_id").agg(F.sum("t").alias("s"))
+    own = edges.join(values, "person_id").groupBy("person_id").agg(F.sum(value).alias("own"))
+    corr = directed.join(values.select(F.col("person_id").alias("u"), F.col(value).alias("x")), "u").groupBy(
+        F.col("v").alias("person_id")).agg(F.sum((F.col("m") - 1) * F.col("x")).alias("corr"))
+    return through.join(own, "person_id", "left").join(corr, "person_id", "left").select(
+        "person_id", (F.col("s") - F.coalesce("own", F.lit(0)) - F.coalesce("corr", F.lit(0))).alias("total"))
+
+
+def pagerank(edges: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 200) -> DataFrame:
+    """PageRank of the co-star graph (each co-star edge once) without materialising it: each
+    node passes score / degree to every distinct co-star through the person-show edges."""
+    deg = costar_degrees(edges, pairs).where(F.col("degree") > 0)
+    deg = deg.checkpoint(eager=True)
+    n = deg.count()
+    directed = _both_directions(pairs).checkpoint(eager=True)
+    e = edges.join(deg.select("person_id"), "person_id", "left_semi").checkpoint(eager=True)
+    ranks = deg.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
+    for _ in range(max_iter):
+        contrib = ranks.select("person_id", (F.col("score") / F.col("degree")).alias("c"))
+        summed = _neighbour_sum(e, directed, contrib, "c")
+        nxt = ranks.join(summed, "person_id", "left").select(
+            "person_id", "degree", F.col("score").alias("old"),
+            (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("total", F.lit(0.0))).alias("score"))
+        nxt = nxt.checkpoint(eager=True)
+        delta = nxt.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("old"))).first()[0]
+        ranks = nxt.drop("old")
+        if delta is None or delta < tol:
+            break
+    return ranks.select("person_id", "score", "degree")
+
+
+def bfs_shortest_paths(edges: DataFrame, pairs: DataFrame, source: int, max_hops: int = 1000) -> DataFrame:
+    """Hops and number of distinct shortest co-star paths from ``source`` to every reachable
+    person, layer by layer over the person-show edges."""
+    directed = _both_directions(pairs).checkpoint(eager=True)
+    start = edges.where(F.col("person_id") == source).select("person_id").distinct()
+    visited = start.select("person_id", F.lit(0).alias("hops"), F.lit(1).cast("decimal(38,0)").alias("paths"))
+    visited = visited.checkpoint(eager=True)
+    frontier = visited
+    for hop in range(1, max_hops + 1):
+        reach = _neighbour_sum(edges, directed, frontier.select("person_id", F.lit(1).alias("one")), "one")
+        paths = _neighbour_sum(edges, directed, frontier.select("person_id", "paths"), "paths")
+        new = (reach.where(F.col("total") > 0).select("person_id")
+               .join(visited.select("person_id"), "person_id", "left_anti")
+               .join(paths.select("person_id", F.col("total").cast("decimal(38,0)").alias("paths")), "person_id")
+               .select("person_id", F.lit(hop).alias("hops"), "paths")).checkpoint(eager=True)
+        if new.limit(1).count() == 0:
+            break
+        visited = visited.unionByName(new).checkpoint(eager=True)
+        frontier = new
+    return visited.select("person_id", F.col("hops").cast("int").alias("hops"), F.col("paths").cast("bigint").alias("paths"))

@@ -44,3 +44,67 @@ def test_communities_partition_people(spark):
     for r in comms:
         by_comm.setdefault(r.community_id, set()).add(comps[r.person_id])
     assert all(len(v) == 1 for v in by_comm.values())
+
+
+def _costar(edges):
+    shows = {}
+    for p, s in edges:
+        shows.setdefault(s, set()).add(p)
+    adj = {}
+    for members in shows.values():
+        for a in members:
+            adj.setdefault(a, set()).update(members - {a})
+    return adj
+
+
+def test_pagerank_matches_power_iteration(spark):
+    cast = silver_cast(read_raw(spark, data_dir("odd"), CAST))
+    edges = [(r.person_id, r.show_id) for r in graphs.credit_edges(cast).collect()]
+    adj = {k: v for k, v in _costar(edges).items() if v}
+    n = len(adj)
+    r = {k: 1.0 / n for k in adj}
+    for _ in range(300):
+        r = {v: 0.15 / n + 0.85 * sum(r[u] / len(adj[u]) for u in adj[v]) for v in adj}
+    got = {x.person_id: (x.score, x.degree) for x in graphs.person_influence_rank(cast).collect()}
+    assert set(got) == set(adj)
+    for v in adj:
+        assert got[v][1] == len(adj[v])
+        assert abs(got[v][0] - r[v]) <= 1e-3 * r[v]
+
+
+def test_shortest_paths_match_bfs(spark):
+    cast = silver_cast(read_raw(spark, data_dir("odd"), CAST))
+    edges = [(r.person_id, r.show_id) for r in graphs.credit_edges(cast).collect()]
+    adj = _costar(edges)
+    source = 1 if 1 in adj else sorted(adj)[0]
+    hops, paths, layer = {source: 0}, {source: 1}, [source]
+    while layer:
+        nxt = {}
+        for u in layer:
+            for v in adj[u]:
+                if v not in hops:
+                    nxt[v] = nxt.get(v, 0) + paths[u]
+        for v, c in nxt.items():
+            hops[v] = hops[layer[0]] + 1
+            paths[v] = c
+        layer = list(nxt)
+    got = {x.person_id: (x.hops, x.paths) for x in graphs.degrees_from_person(cast, source).collect()}
+    assert got == {v: (hops[v], paths[v]) for v in hops}
+
+
+def test_show_similarity_matches_brute_force(spark):
+    cast = silver_cast(read_raw(spark, data_dir("odd"), CAST))
+    edges = [(r.person_id, r.show_id) for r in graphs.credit_edges(cast).collect()]
+    people = {}
+    for p, s in edges:
+        people.setdefault(s, set()).add(p)
+    want = {}
+    shows = sorted(people)
+    for i, a in enumerate(shows):
+        for b in shows[i + 1:]:
+            k = len(people[a] & people[b])
+            if k >= 2:
+                want[(a, b)] = (k, k / len(people[a] | people[b]))
+    got = {(r.show_a, r.show_b): (r.shared, r.jaccard) for r in graphs.show_similarity_shared_cast(cast).collect()}
+    assert set(got) == set(want)
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-12 for k in want)
