@@ -1,9 +1,10 @@
-"""Keyed result tables fed by micro-batches.
+"""Keyed tables updated in place by batches of rows (incremental loads, merges, stream
+micro-batches).
 
-A micro-batch's rows replace the table rows with the same key. The table is partitioned by a
+A batch's rows replace the table rows with the same key. The table is partitioned by a
 hash bucket of the key and each batch rewrites only the buckets it touches (dynamic partition
 overwrite), so cost follows the batch, not the table. Replaying a batch gives the same table,
-which is what makes ``foreachBatch`` sinks exactly-once across restarts.
+which makes merges idempotent and ``foreachBatch`` sinks exactly-once across restarts.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeshow.operators.storage import Lakehouse, overwrite_partitions, remove_own_dir, scratch_dir
 
 BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
@@ -28,7 +30,7 @@ def upsert(
     table: str,
     updates: DataFrame,
     keys: Sequence[str],
-    buckets: int = 64,
+    buckets: int = DEFAULT_BUCKETS,
     prefer: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> None:
     """Replace rows of ``layer.table`` by key with ``updates`` (created on first use).

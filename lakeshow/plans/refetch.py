@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshow.operators.storage import Lakehouse, overwrite_partitions, remove_own_dir, scratch_dir
+from lakeshow.operators.upsert import BUCKET, DEFAULT_BUCKETS, bucket_of, upsert
 from lakeshow.operators.versions import latest_per_key
 from lakeshow.plans.silver import SILVER_CAST_COLUMNS, SILVER_EPISODES_COLUMNS, silver_cast
 from lakeshow.functions.columns import key_from_path
@@ -104,19 +105,29 @@ def merge_episodes(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return j.select(*[F.when(take_new, F.col(f"i_{x}")).otherwise(F.col(f"c_{x}")).alias(x) for x in cols])
 
 
+def _newer_than_current(current: DataFrame, updates: DataFrame) -> DataFrame:
+    old = current.select(F.col("episode_id").alias("_id"), F.col("version_at").alias("_old"))
+    j = updates.join(old, updates["episode_id"] == old["_id"], "left")
+    return j.where(F.col("_old").isNull() | (F.col("version_at") > F.col("_old"))).drop("_id", "_old")
+
+
 def build_merge_refetched_episodes(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Write silver episodes, then merge the re-fetched episodes into it twice (the second
-    merge changes nothing) and return the table."""
+    """Write silver episodes, then merge the re-fetched episodes into it in place twice (the
+    second merge changes nothing): only id buckets holding newer rows are rewritten."""
     lake = lake or Lakehouse(spark)
-    lake.write(_episodes_with_version(read_raw(spark, data_dir, EPISODES)), "silver", "episodes_merged")
+    lake.write(upsert_ready(_episodes_with_version(read_raw(spark, data_dir, EPISODES))), "silver", "episodes_merged",
+               partition_by=[BUCKET])
     incoming = refetched_episode_rows(
         api.parse_episode_elements(api.refetched(read_raw(spark, data_dir, RESPONSES), "episodes")))
     for _ in range(2):
-        merged = merge_episodes(lake.table("silver", "episodes_merged"), incoming)
-        lake.write(merged, "silver", "episodes_merged")
+        upsert(lake, "silver", "episodes_merged", incoming, ["episode_id"], prefer=_newer_than_current)
     return lake.table("silver", "episodes_merged").select(*SILVER_EPISODES_COLUMNS, "source")
 
 
+def upsert_ready(df: DataFrame) -> DataFrame:
+    return df.withColumn(BUCKET, bucket_of(["episode_id"], DEFAULT_BUCKETS))
+
+
 # -- replacing re-fetched cast ----------------------------------------------------------------
 def refetched_cast_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(shows with a usable cast re-fetch, their re-fetched credits as silver cast rows)."""

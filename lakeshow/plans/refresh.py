@@ -16,6 +16,7 @@ from lakeshow.functions.columns import key_from_path
 from lakeshow.operators.layout import (cluster_within_partitions, compact_cluster, table_checksum, target_files,
                                        zorder)
 from lakeshow.operators.storage import Lakehouse
+from lakeshow.operators.upsert import upsert
 from lakeshow.operators.versions import latest_per_key
 from lakeshow.plans import bronze, gold, silver
 from lakeshow.plans.fact import FACT_COLUMNS, fact_show_data, write_fact
@@ -174,13 +175,20 @@ def _read_watermark(lake: Lakehouse, job: str):
     return rows[0]
 
 
+def _newer_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
+    old = current.select(F.col("episode_id").alias("_id"), F.col("version_at").alias("_old"))
+    j = updates.join(old, updates["episode_id"] == old["_id"], "left")
+    return j.where(F.col("_old").isNull() | (F.col("version_at") > F.col("_old"))).drop("_id", "_old")
+
+
 def incremental_silver_episodes(
     spark: SparkSession, episodes: DataFrame, lake: Lakehouse, job: str = "silver_episodes",
     until: dt.datetime | None = None,
 ) -> DataFrame:
     """Merge episode rows landed after the stored watermark (and before ``until``, if given)
-    into the incremental silver episodes table by episode id, newest landing winning; then
-    store the new watermark. A run with nothing new leaves table and watermark unchanged."""
+    into the incremental silver episodes table by episode id, newest landing winning, then
+    store the new watermark. Only the id buckets holding new versions are rewritten; a run
+    with nothing new leaves table and watermark unchanged."""
     mark = _read_watermark(lake, job)
     batch = episodes
     if mark is not None:
@@ -190,17 +198,7 @@ def incremental_silver_episodes(
     new_mark = batch.agg(F.max("landed_at")).first()[0]
     if new_mark is None:
         return lake.table("silver", "episodes_incremental")
-    incoming = _episode_versions(batch)
-    if lake.exists("silver", "episodes_incremental"):
-        current = lake.table("silver", "episodes_incremental")
-        kept = current.join(incoming.select("episode_id", F.col("version_at").alias("_new")), "episode_id", "left")
-        kept = kept.where(F.col("_new").isNull() | (F.col("version_at") >= F.col("_new"))).drop("_new")
-        newer = incoming.join(current.select("episode_id", F.col("version_at").alias("_old")), "episode_id", "left")
-        newer = newer.where(F.col("_old").isNull() | (F.col("version_at") > F.col("_old"))).drop("_old")
-        merged = kept.unionByName(newer)
-    else:
-        merged = incoming
-    lake.write(merged, "silver", "episodes_incremental")
+    upsert(lake, "silver", "episodes_incremental", _episode_versions(batch), ["episode_id"], prefer=_newer_versions)
     mark_row = spark.createDataFrame([(job, new_mark)], "job string, watermark timestamp")
     lake.write(mark_row, *WATERMARK_TABLE, mode="append")
     return lake.table("silver", "episodes_incremental")

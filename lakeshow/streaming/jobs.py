@@ -18,7 +18,7 @@ from lakeshow.functions.columns import epoch_hour, key_from_path, lenient_date
 from lakeshow.operators.storage import Lakehouse
 from lakeshow.plans.refetch import PARSED_EPISODE_COLUMNS
 from lakeshow.sources import api
-from lakeshow.streaming.keyed import BUCKET, upsert
+from lakeshow.operators.upsert import BUCKET, upsert
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:

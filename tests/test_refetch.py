@@ -1,11 +1,14 @@
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshow.plans import refetch as R
+from lakeshow.operators.storage import Lakehouse
+from lakeshow.operators.upsert import upsert
 from lakeshow.sources import api
-from lakeshow.sources.landed import RESPONSES, read_raw
+from lakeshow.sources.landed import EPISODES, RESPONSES, read_raw
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
 
@@ -67,11 +70,25 @@ def test_malformed_bodies_never_fail(spark):
     assert reasons == {2: "unparseable", 3: "unparseable", 4: "empty_body"}
 
 
-def test_merge_refetched_is_idempotent(spark):
+def test_merge_refetched_is_idempotent_and_matches_outer_join_merge(spark):
     d = data_dir("sf0.01")
     merged = R.build_merge_refetched_episodes(spark, d)
+    cols = merged.columns
     assert merged.count() == merged.select("episode_id").distinct().count()
-    again = R.merge_episodes(
-        R.Lakehouse(spark).table("silver", "episodes_merged"),
-        R.refetched_episode_rows(api.parse_episode_elements(api.refetched(read_raw(spark, d, RESPONSES), "episodes"))))
-    assert again.exceptAll(R.Lakehouse(spark).table("silver", "episodes_merged")).count() == 0
+    before = Counter(tuple(r) for r in merged.collect())
+    incoming = R.refetched_episode_rows(
+        api.parse_episode_elements(api.refetched(read_raw(spark, d, RESPONSES), "episodes")))
+    lake = Lakehouse(spark)
+    upsert(lake, "silver", "episodes_merged", incoming, ["episode_id"], prefer=R._newer_than_current)
+    assert Counter(tuple(r) for r in lake.table("silver", "episodes_merged").select(*cols).collect()) == before
+    full = R.merge_episodes(R._episodes_with_version(read_raw(spark, d, EPISODES)), incoming).select(*cols)
+    assert Counter(tuple(r) for r in full.collect()) == before
+    assert merged.where("source = 'refetched'").count() > 0
+
+
+def test_refresh_since_watermark_equals_full_build(spark):
+    from lakeshow.plans.refresh import build_refresh_since_watermark
+    from lakeshow.plans.silver import SILVER_EPISODES_SQL
+
+    d = data_dir("odd")
+    assert_same_rows(build_refresh_since_watermark(spark, d), duck(d), SILVER_EPISODES_SQL)
