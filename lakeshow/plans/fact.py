@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshow.functions.columns import year_or_unknown
-from lakeshow.operators.layout import cluster_within_partitions
 from lakeshow.operators.skew import DEFAULT_ROWS_PER_TASK, SALT, replicate_rows, salt_plan, salt_rows
 from lakeshow.operators.storage import Lakehouse
 from lakeshow.plans.silver import silver_cast, silver_episodes, silver_shows
@@ -80,8 +79,12 @@ def fact_from_raw(spark: SparkSession, data_dir: str, at=None, rows_per_task: in
 
 
 def write_fact(lake: Lakehouse, fact: DataFrame) -> DataFrame:
-    """Write the fact table partitioned by air year, rows clustered by show within each year."""
-    laid_out = cluster_within_partitions(fact, ["airdate_year"], ["show_id", "season", "episode_name"])
+    """Write the fact table partitioned by air year, rows sorted by show within each file.
+
+    A rebalance on the year (adaptive execution splits oversized years and merges small ones)
+    avoids the sampling pass of a range partitioning, which would run the whole fan-out join
+    a second time; ``refresh.cluster_fact`` range-clusters the written table afterwards."""
+    laid_out = fact.hint("rebalance", "airdate_year").sortWithinPartitions("airdate_year", "show_id", "season")
     lake.write(laid_out, "silver", "fact_show_data", partition_by=["airdate_year"])
     return lake.table("silver", "fact_show_data").select(*FACT_COLUMNS)
 

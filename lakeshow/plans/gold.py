@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshow.functions.columns import round2
-from lakeshow.operators.layout import compact_cluster
 from lakeshow.operators.ranking import rank_in_group, rank_over_all
 from lakeshow.operators.storage import Lakehouse
 from lakeshow.plans.silver import silver_cast, silver_episodes, silver_shows
@@ -71,9 +70,10 @@ def gold_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def clustered(table: str, df: DataFrame) -> DataFrame:
-    """Sort a gold table on its lookup columns as it is written (Z-order interleaving of
-    several columns is the separate optimize step)."""
-    return compact_cluster(df, GOLD_CLUSTERING[table])
+    """Sort each file of a gold table on its lookup columns as it is written; adaptive
+    execution sizes the files. Range clustering and Z-order across files are the separate
+    optimize step, which reads the written table instead of re-running the aggregate."""
+    return df.hint("rebalance").sortWithinPartitions(*GOLD_CLUSTERING[table])
 
 
 def write_gold(lake: Lakehouse, table: str, df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from tests.conftest import data_dir
 
 
 def brute_components(edges):
-    """Union-find over person-show edges (an independent, in-memory reference)."""
+    """Union-find over person-show edges (an independent in-memory computation)."""
     parent = {}
 
     def find(x):
