@@ -25,9 +25,7 @@ def _chunked(df: DataFrame, group: list[str], first_order: str, rows_per_task: i
         F.min(first_order).cast("double").alias("_lo"),
         F.max(first_order).cast("double").alias("_hi"),
     )
-    plan = salt_plan(counts.withColumn("_w", F.col("_n")), group, "_w",
-                     rows_per_task=rows_per_task, split_limit="_n")
-    plan = plan.join(F.broadcast(counts.select(*group, "_lo", "_hi")), group, "inner")
+    plan = salt_plan(counts, group, "_n", rows_per_task=rows_per_task, split_limit="_n", carry=["_lo", "_hi"])
     hot = plan.select(*[F.col(g).alias(f"_h_{g}") for g in group], SALTS, "_lo", "_hi")
     cond = [df[g].eqNullSafe(hot[f"_h_{g}"]) for g in group]
     j = df.join(F.broadcast(hot), cond, "left").drop(*[f"_h_{g}" for g in group])
