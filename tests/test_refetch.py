@@ -92,3 +92,14 @@ def test_refresh_since_watermark_equals_full_build(spark):
 
     d = data_dir("odd")
     assert_same_rows(build_refresh_since_watermark(spark, d), duck(d), SILVER_EPISODES_SQL)
+
+
+def test_trailing_text_makes_a_body_unusable(spark):
+    # Made-up bodies: a valid array, one with trailing text, one padded with white space.
+    rows = [(1, "https://x/shows/5/cast", "cast", 200, '[{"person": {"id": 1}}] extra'),
+            (2, "https://x/shows/6/cast", "cast", 200, ' \n[] \n'),
+            (3, "https://x/shows/7/cast", "cast", 200, '[1, 2,]')]
+    df = spark.createDataFrame(rows, "fetch_id bigint, url string, endpoint string, status int, body string").withColumn(
+        "fetched_at", F.current_timestamp())
+    reasons = {r.fetch_id: r.reason for r in api.response_quarantine(df).collect()}
+    assert reasons == {1: "unparseable", 3: "unparseable"}
