@@ -12,7 +12,7 @@ from lakeshow.operators.versions import latest_per_key
 from lakeshow.plans.silver import SILVER_CAST_COLUMNS, SILVER_EPISODES_COLUMNS, silver_cast
 from lakeshow.functions.columns import key_from_path
 from lakeshow.sources import api
-from lakeshow.sources.landed import CAST, EPISODES, RESPONSES, read_raw
+from lakeshow.sources.landed import CAST, EPISODES, RESPONSES, read_raw, scan_json_dir
 
 PARSED_EPISODE_COLUMNS = ["show_id", "fetch_id", "fetched_at", "id", "url", "name", "season", "number", "type",
                           "airdate", "airtime", "runtime", "rating_average"]
@@ -69,6 +69,29 @@ def build_land_show_responses(spark: SparkSession, data_dir: str, landing_dir: s
     return chosen.select("endpoint", "show_id", "fetch_id", "fetched_at", "elements")
 
 
+# Schema of a landed episode object as the landing reader expects it (a fixed schema keeps a
+# field that is NULL in every file from being inferred as a string).
+LANDED_EPISODE_SCHEMA = (
+    "id bigint, url string, name string, season bigint, number bigint, type string, airdate string, "
+    "airtime string, airstamp string, runtime bigint, rating struct<average:double>, summary string"
+)
+
+
+def scan_landed_episodes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Read the landed episode bodies back: one row per array element, with the landing file
+    and load time as lineage and the show id from the landing key."""
+    # Each landed file holds exactly one JSON document, so it is read whole (multi-line).
+    rows = scan_json_dir(spark, f"{landing_dir.rstrip('/')}/endpoint=episodes", LANDED_EPISODE_SCHEMA, multiline=True)
+    return rows.withColumn("show_id", F.regexp_extract("ingest_file_name", r"/show_id=(\d+)/", 1).try_cast("bigint"))
+
+
+def build_scan_landed_episodes(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Land the newest usable re-fetched bodies, then scan the episodes landing area as JSON."""
+    landing_dir = landing_dir or scratch_dir(spark, "landing")
+    api.land_bodies(api.landed_responses(read_raw(spark, data_dir, RESPONSES)), landing_dir)
+    return scan_landed_episodes(spark, landing_dir)
+
+
 # -- merging re-fetched episodes into silver --------------------------------------------------
 def _episodes_with_version(episodes: DataFrame) -> DataFrame:
     cur = latest_per_key(

@@ -103,3 +103,18 @@ def test_trailing_text_makes_a_body_unusable(spark):
         "fetched_at", F.current_timestamp())
     reasons = {r.fetch_id: r.reason for r in api.response_quarantine(df).collect()}
     assert reasons == {1: "unparseable", 3: "unparseable"}
+
+
+def test_landing_round_trip_through_json_scan(spark, tmp_path):
+    d = data_dir("odd")
+    landing = str(tmp_path / "landing")
+    scanned = R.build_scan_landed_episodes(spark, d, landing)
+    parsed = R.parse_refetched_episodes(read_raw(spark, d, RESPONSES))
+    landed = R.build_land_show_responses(spark, d, str(tmp_path / "again"))
+    want_per_show = {r.show_id: r.elements for r in landed.where("endpoint = 'episodes'").collect()}
+    got_per_show = {r.show_id: r.n for r in scanned.groupBy("show_id").agg(F.count("*").alias("n")).collect()}
+    assert got_per_show == {k: v for k, v in want_per_show.items() if v > 0}
+    assert scanned.where(F.col("ingest_file_name").isNull() | F.col("ingest_time").isNull()).count() == 0
+    # Well-typed ids read back the same through the JSON reader and the typed parser.
+    assert Counter(r.id for r in scanned.collect() if r.id is not None) == Counter(
+        r.id for r in parsed.collect() if r.id is not None)
