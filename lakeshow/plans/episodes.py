@@ -169,18 +169,52 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_episodes(read_raw(spark, data_dir, EPISODES))
 
 
-def build_episodes_by_air_year(spark, data_dir): return episodes_by_air_year(_silver(spark, data_dir))
-def build_binge_minutes_per_show(spark, data_dir): return binge_minutes_per_show(_silver(spark, data_dir))
-def build_season_date_ranges(spark, data_dir): return season_date_ranges(_silver(spark, data_dir))
-def build_airing_gaps(spark, data_dir): return airing_gaps(_silver(spark, data_dir))
-def build_show_hiatuses(spark, data_dir): return show_hiatuses(_silver(spark, data_dir))
-def build_episodes_by_weekday(spark, data_dir): return episodes_by_weekday(_silver(spark, data_dir))
-def build_top_episodes_per_show(spark, data_dir): return top_episodes_per_show(_silver(spark, data_dir))
-def build_episode_numbering_gaps(spark, data_dir): return episode_numbering_gaps(_silver(spark, data_dir))
-def build_near_duplicate_summaries(spark, data_dir): return near_duplicate_summaries(read_raw(spark, data_dir, EPISODES))
-def build_summary_plain_text(spark, data_dir): return summary_plain_text(read_raw(spark, data_dir, EPISODES))
-def build_approx_runtime_quantiles(spark, data_dir): return approx_runtime_quantiles(_silver(spark, data_dir))
-def build_sample_episodes_by_show(spark, data_dir): return sample_episodes_by_show(_silver(spark, data_dir))
+def build_episodes_by_air_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return episodes_by_air_year(_silver(spark, data_dir))
+
+
+def build_binge_minutes_per_show(spark: SparkSession, data_dir: str) -> DataFrame:
+    return binge_minutes_per_show(_silver(spark, data_dir))
+
+
+def build_season_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return season_date_ranges(_silver(spark, data_dir))
+
+
+def build_airing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return airing_gaps(_silver(spark, data_dir))
+
+
+def build_show_hiatuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return show_hiatuses(_silver(spark, data_dir))
+
+
+def build_episodes_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return episodes_by_weekday(_silver(spark, data_dir))
+
+
+def build_top_episodes_per_show(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_episodes_per_show(_silver(spark, data_dir))
+
+
+def build_episode_numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return episode_numbering_gaps(_silver(spark, data_dir))
+
+
+def build_near_duplicate_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return near_duplicate_summaries(read_raw(spark, data_dir, EPISODES))
+
+
+def build_summary_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary_plain_text(read_raw(spark, data_dir, EPISODES))
+
+
+def build_approx_runtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_runtime_quantiles(_silver(spark, data_dir))
+
+
+def build_sample_episodes_by_show(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sample_episodes_by_show(_silver(spark, data_dir))
 
 
 # Expected-result SQL (DuckDB) for the exact episode analytics, over the silver episodes SQL.

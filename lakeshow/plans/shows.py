@@ -120,20 +120,44 @@ def title_search_index(shows: DataFrame) -> DataFrame:
     return agg.select("token", "show_ids", F.size("show_ids").cast("bigint").alias("shows"))
 
 
-def _silver(spark, data_dir):
+def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_shows(read_raw(spark, data_dir, SHOWS))
 
 
-def build_shows_per_network(spark, data_dir): return shows_per_network(_silver(spark, data_dir))
-def build_shows_per_country(spark, data_dir):
+def build_shows_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shows_per_network(_silver(spark, data_dir))
+
+
+def build_shows_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return shows_per_country(read_raw(spark, data_dir, SHOWS), read_raw(spark, data_dir, NETWORKS))
-def build_shows_by_language_genre(spark, data_dir): return shows_by_language_genre(_silver(spark, data_dir))
-def build_rating_by_genre(spark, data_dir): return rating_by_genre(_silver(spark, data_dir))
-def build_genre_pairs(spark, data_dir): return genre_pairs(_silver(spark, data_dir))
-def build_schedule_day_load(spark, data_dir): return schedule_day_load(read_raw(spark, data_dir, SHOWS))
-def build_ended_show_lifetimes(spark, data_dir): return ended_show_lifetimes(read_raw(spark, data_dir, SHOWS))
-def build_premiere_year_cohorts(spark, data_dir): return premiere_year_cohorts(read_raw(spark, data_dir, SHOWS))
-def build_title_search_index(spark, data_dir): return title_search_index(read_raw(spark, data_dir, SHOWS))
+
+
+def build_shows_by_language_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shows_by_language_genre(_silver(spark, data_dir))
+
+
+def build_rating_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_by_genre(_silver(spark, data_dir))
+
+
+def build_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genre_pairs(_silver(spark, data_dir))
+
+
+def build_schedule_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule_day_load(read_raw(spark, data_dir, SHOWS))
+
+
+def build_ended_show_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ended_show_lifetimes(read_raw(spark, data_dir, SHOWS))
+
+
+def build_premiere_year_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return premiere_year_cohorts(read_raw(spark, data_dir, SHOWS))
+
+
+def build_title_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return title_search_index(read_raw(spark, data_dir, SHOWS))
 
 
 # Expected-result SQL (DuckDB) for the exact show analytics.
