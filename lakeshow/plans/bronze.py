@@ -38,3 +38,11 @@ def build_bronze_episodes(spark: SparkSession, data_dir: str, lake: Lakehouse |
 def build_bronze_cast(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, at=None) -> DataFrame:
     lake = lake or Lakehouse(spark)
     return lake.write(bronze_cast(read_raw(spark, data_dir, CAST), at), "bronze", "cast")
+
+
+# Expected-result SQL (DuckDB): landed episode rows with the show id of their landing file
+# (the run-time lineage columns are left out).
+BRONZE_EPISODE_ROWS_SQL = r"""
+SELECT *, TRY_CAST(NULLIF(regexp_extract(source_file, 'show_(\d+)_episodes', 1), '') AS BIGINT) AS show_id
+FROM tv_episodes
+"""

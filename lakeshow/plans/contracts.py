@@ -105,3 +105,25 @@ def build_append_landed_episodes(
     lake.write(rows.where(F.col("landed_at") >= cut), "bronze", "episodes_appended", mode="append", policy="exact")
     return lake.table("bronze", "episodes_appended")
 
+
+
+# Expected-result SQL (DuckDB) for the evolved cast table and the schema check and gate.
+def _evolved_sql() -> str:
+    from lakeshow.plans.silver import SILVER_CAST_SQL
+
+    return f"SELECT *, concat_ws('_', CAST(person_id AS VARCHAR), person_name) AS person_uid FROM ({SILVER_CAST_SQL})"
+
+
+SILVER_CAST_EVOLVED_SQL = _evolved_sql()
+
+# The people ranking passes its contract; the variant grouped by person_uid has one extra column.
+GOLD_SCHEMA_CHECK_SQL = """
+SELECT 'top_cast_members_uid' AS table_name, 'person_uid' AS column_name, 'unexpected' AS issue,
+       NULL::VARCHAR AS expected_type, 'string' AS found_type
+"""
+
+GOLD_SCHEMA_GATE_SQL = """
+SELECT * FROM (VALUES ('top_cast_members', true, NULL::VARCHAR),
+                      ('top_cast_members_uid', false, 'GOLD SCHEMA VALIDATION FAILED' || chr(10) || 'Unexpected column: person_uid'))
+  AS t(table_name, passed, message)
+"""

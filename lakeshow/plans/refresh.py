@@ -251,3 +251,33 @@ def build_optimize_gold_tables(spark: SparkSession, data_dir: str, lake: Lakehou
 
 def build_refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_all_layers(spark, data_dir)
+
+
+# Expected-result SQL (DuckDB) for the per-year fact counts and the refresh row counts.
+def _rows_per_year_sql() -> str:
+    from lakeshow.plans.fact import FACT_SHOW_DATA_ROWS_SQL
+
+    return f"""
+SELECT airdate_year, count(*) AS fact_rows, count(DISTINCT show_id) AS shows,
+       count(*) FILTER (WHERE cast_name IS NULL AND character_name IS NULL) AS episodes_without_cast
+FROM ({FACT_SHOW_DATA_ROWS_SQL}) GROUP BY airdate_year
+"""
+
+
+def _refresh_counts_sql() -> str:
+    from lakeshow.plans.fact import FACT_SHOW_DATA_ROWS_SQL
+    from lakeshow.plans.gold import (AVG_RUNTIME_PER_SHOW_SQL, EPISODES_PER_SEASON_SQL, MOST_COMMON_GENRES_SQL,
+                                     TOP_CAST_MEMBERS_SQL)
+    from lakeshow.plans.silver import SILVER_CAST_SQL, SILVER_EPISODES_SQL, SILVER_SHOWS_SQL
+
+    parts = [("bronze_shows", "SELECT * FROM tv_shows"), ("bronze_episodes", "SELECT * FROM tv_episodes"),
+             ("bronze_cast", "SELECT * FROM tv_cast"), ("silver_shows", SILVER_SHOWS_SQL),
+             ("silver_episodes", SILVER_EPISODES_SQL), ("silver_cast", SILVER_CAST_SQL),
+             ("fact_show_data", FACT_SHOW_DATA_ROWS_SQL), ("episodes_per_season", EPISODES_PER_SEASON_SQL),
+             ("avg_runtime_per_show", AVG_RUNTIME_PER_SHOW_SQL), ("top_cast_members", TOP_CAST_MEMBERS_SQL),
+             ("most_common_genres", MOST_COMMON_GENRES_SQL)]
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in parts)
+
+
+FACT_ROWS_PER_YEAR_SQL = _rows_per_year_sql()
+REFRESH_ALL_LAYERS_SQL = _refresh_counts_sql()
