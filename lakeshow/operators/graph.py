@@ -3,9 +3,9 @@
 Two people are co-stars when they share a show. Working on person-show edges instead of
 person-person edges keeps the graph linear in the number of credits: a show with n people
 contributes n edges, not n(n-1)/2, so a very large cast never produces a quadratic blow-up.
-Each iteration is a pair of keyed aggregates; the state is checkpointed every iteration (to
-the cluster's checkpoint directory) so lineage stays short and a lost executor recomputes at
-most one iteration.
+Each iteration is a pair of keyed aggregates; the state is written every iteration under the
+cluster's checkpoint directory and read back, so lineage and plan size stay constant and a
+lost executor recomputes at most one iteration.
 """
 
 from __future__ import annotations
@@ -13,24 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise an iteration's state in the checkpoint directory, cutting its lineage."""
-    return df.checkpoint(eager=True)
+from lakeshow.operators.storage import IterationStore
 
 
 def connected_components(edges: DataFrame, node: str = "person_id", via: str = "show_id", max_iter: int = 100) -> DataFrame:
     """Component of every node: the smallest node id reachable through shared ``via`` values.
 
-    Min-label propagation alternating node -> via -> node until no label changes."""
+    Min-label propagation node -> via -> node, followed by one pointer jump per round (a
+    node takes the label of its label's node when smaller), which shortens label chains and
+    cuts the number of rounds from the graph's diameter to about its logarithm."""
     e = edges.select(node, via).distinct()
-    labels = _cut(e.select(node).distinct().withColumn("label", F.col(node)))
+    store = IterationStore(edges.sparkSession, "components")
+    labels = store.save(e.select(node).distinct().withColumn("label", F.col(node)))
     for _ in range(max_iter):
         via_min = e.join(labels, node).groupBy(via).agg(F.min("label").alias("vl"))
         offered = e.join(via_min, via).groupBy(node).agg(F.min("vl").alias("nl"))
-        nxt = labels.join(offered, node, "left").select(
-            node, F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_chg"))
-        nxt = _cut(nxt)
+        step = labels.join(offered, node, "left").select(
+            node, F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("_old"))
+        hop = step.select(F.col(node).alias("_n"), F.col("label").alias("_hl"))
+        jumped = step.join(hop, step["label"] == hop["_n"], "left").select(
+            node, F.least("label", F.coalesce("_hl", "label")).alias("label"), "_old")
+        nxt = store.save(jumped.withColumn("_chg", F.col("label") < F.col("_old")).drop("_old"))
         changed = nxt.where(F.col("_chg")).limit(1).count()
         labels = nxt.drop("_chg")
         if changed == 0:
@@ -43,7 +46,8 @@ def label_propagation(edges: DataFrame, node: str = "person_id", via: str = "sho
     co-stars, counted through shared ``via`` values (a pair sharing k shows counts k times;
     ties go to the smallest label). Runs a fixed number of synchronous rounds."""
     e = edges.select(node, via).distinct()
-    labels = _cut(e.select(node).distinct().withColumn("label", F.col(node)))
+    store = IterationStore(edges.sparkSession, "communities")
+    labels = store.save(e.select(node).distinct().withColumn("label", F.col(node)))
     for _ in range(iterations):
         # Label counts per show, then per person: sum over its shows, minus its own vote.
         per_via = e.join(labels, node).groupBy(via, "label").agg(F.count(F.lit(1)).alias("n"))
@@ -52,7 +56,7 @@ def label_propagation(edges: DataFrame, node: str = "person_id", via: str = "sho
         votes = votes.join(own, [node, "label"], "left").select(
             node, "label", (F.col("n") - F.coalesce("own", F.lit(0))).alias("n")).where(F.col("n") > 0)
         best = votes.groupBy(node).agg(F.min(F.struct((-F.col("n")).alias("neg"), "label")).alias("b"))
-        labels = _cut(labels.join(best, node, "left").select(node, F.coalesce("b.label", "label").alias("label")))
+        labels = store.save(labels.join(best, node, "left").select(node, F.coalesce("b.label", "label").alias("label")))
     return labels
 
 
@@ -74,32 +78,39 @@ def costar_degrees(edges: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _neighbour_sum(edges: DataFrame, directed: DataFrame, values: DataFrame, value: str) -> DataFrame:
     """For every person v: the sum of ``value`` over its distinct co-stars u (u != v), from
-    per-show totals corrected for co-stars met in several shows."""
+    per-show totals, less v's own value counted once per show of v, less the extra counts of
+    co-stars met in several shows."""
     per_show = edges.join(values, "person_id").groupBy("show_id").agg(F.sum(value).alias("t"))
-    through = edges.join(per_show, "show_id").groupBy("person_id").agg(F.sum("t").alias("s"))
-    own = edges.join(values, "person_id").groupBy("person_id").agg(F.sum(value).alias("own"))
+    through = edges.join(per_show, "show_id").groupBy("person_id").agg(F.sum("t").alias("s"), F.count(F.lit(1)).alias("k"))
     corr = directed.join(values.select(F.col("person_id").alias("u"), F.col(value).alias("x")), "u").groupBy(
         F.col("v").alias("person_id")).agg(F.sum((F.col("m") - 1) * F.col("x")).alias("corr"))
+    own = values.select("person_id", F.col(value).alias("own"))
     return through.join(own, "person_id", "left").join(corr, "person_id", "left").select(
-        "person_id", (F.col("s") - F.coalesce("own", F.lit(0)) - F.coalesce("corr", F.lit(0))).alias("total"))
+        "person_id", (F.col("s") - F.coalesce(F.col("own") * F.col("k"), F.lit(0))
+                      - F.coalesce("corr", F.lit(0))).alias("total"))
 
 
-def pagerank(edges: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: float = 5e-5, max_iter: int = 200) -> DataFrame:
     """PageRank of the co-star graph (each co-star edge once) without materialising it: each
-    node passes score / degree to every distinct co-star through the person-show edges."""
+    node passes score / degree to every distinct co-star through the person-show edges.
+
+    Each iteration's scores are written and read back (the next iteration reads them twice) and
+    iteration stops once no score changes by more than ``tol`` relative to its value (the
+    remaining error is then about tol * damping / (1 - damping), under 3e-4 by default)."""
     deg = costar_degrees(edges, pairs).where(F.col("degree") > 0)
     deg = deg.checkpoint(eager=True)
     n = deg.count()
     directed = _both_directions(pairs).checkpoint(eager=True)
     e = edges.join(deg.select("person_id"), "person_id", "left_semi").checkpoint(eager=True)
-    ranks = deg.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
+    store = IterationStore(edges.sparkSession, "pagerank")
+    ranks = store.save(deg.withColumn("score", F.lit(1.0 / n)))
     for _ in range(max_iter):
         contrib = ranks.select("person_id", (F.col("score") / F.col("degree")).alias("c"))
         summed = _neighbour_sum(e, directed, contrib, "c")
         nxt = ranks.join(summed, "person_id", "left").select(
             "person_id", "degree", F.col("score").alias("old"),
             (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("total", F.lit(0.0))).alias("score"))
-        nxt = nxt.checkpoint(eager=True)
+        nxt = store.save(nxt)
         delta = nxt.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("old"))).first()[0]
         ranks = nxt.drop("old")
         if delta is None or delta < tol:
@@ -112,8 +123,9 @@ def bfs_shortest_paths(edges: DataFrame, pairs: DataFrame, source: int, max_hops
     person, layer by layer over the person-show edges."""
     directed = _both_directions(pairs).checkpoint(eager=True)
     start = edges.where(F.col("person_id") == source).select("person_id").distinct()
-    visited = start.select("person_id", F.lit(0).alias("hops"), F.lit(1).cast("decimal(38,0)").alias("paths"))
-    visited = visited.checkpoint(eager=True)
+    seen = IterationStore(edges.sparkSession, "bfs-visited")
+    layers = IterationStore(edges.sparkSession, "bfs-layer")
+    visited = seen.save(start.select("person_id", F.lit(0).alias("hops"), F.lit(1).cast("decimal(38,0)").alias("paths")))
     frontier = visited
     for hop in range(1, max_hops + 1):
         reach = _neighbour_sum(edges, directed, frontier.select("person_id", F.lit(1).alias("one")), "one")
@@ -121,9 +133,10 @@ def bfs_shortest_paths(edges: DataFrame, pairs: DataFrame, source: int, max_hops
         new = (reach.where(F.col("total") > 0).select("person_id")
                .join(visited.select("person_id"), "person_id", "left_anti")
                .join(paths.select("person_id", F.col("total").cast("decimal(38,0)").alias("paths")), "person_id")
-               .select("person_id", F.lit(hop).alias("hops"), "paths")).checkpoint(eager=True)
+               .select("person_id", F.lit(hop).alias("hops"), "paths"))
+        new = layers.save(new)
         if new.limit(1).count() == 0:
             break
-        visited = visited.unionByName(new).checkpoint(eager=True)
+        visited = seen.save(visited.unionByName(new))
         frontier = new
     return visited.select("person_id", F.col("hops").cast("int").alias("hops"), F.col("paths").cast("bigint").alias("paths"))

@@ -179,3 +179,25 @@ def overwrite_partitions(lake: Lakehouse, df: DataFrame, layer: str, table: str)
     lake.spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
     lake.spark.catalog.refreshTable(name)
     return lake.table(layer, table)
+
+
+class IterationStore:
+    """State of an iterative job written under the checkpoint directory each round and read
+    back as a plain Parquet scan, so neither lineage nor optimizer metadata grows with the
+    number of rounds. The previous round's files, made by this store, are removed once the
+    next round is written."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = scratch_dir(spark, name)
+        self.round = 0
+        self._previous: str | None = None
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/round-{self.round}"
+        self.round += 1
+        df.write.parquet(path)
+        if self._previous is not None:
+            remove_own_dir(self.spark, self._previous)
+        self._previous = path
+        return self.spark.read.parquet(path)
