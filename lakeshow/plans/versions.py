@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshow.operators.storage import Lakehouse
+from lakeshow.operators.storage import Lakehouse, overwrite_partitions, remove_own_dir, scratch_dir
+from lakeshow.operators.upsert import BUCKET, DEFAULT_BUCKETS, bucket_of
 from lakeshow.sources.landed import SHOWS, UPDATES, read_raw
 
 HISTORY_COLUMNS = ["show_id", "valid_from", "valid_to", "is_current", "status", "name"]
@@ -73,15 +74,29 @@ def build_show_status_history(
     split_at: dt.datetime = dt.datetime(2025, 12, 20, tzinfo=dt.timezone.utc),
 ) -> DataFrame:
     """Build the history table from rows landed before ``split_at``, merge the later rows into
-    it, then merge them again (which changes nothing), and return the table."""
+    it, then merge them again (which changes nothing), and return the table.
+
+    The table is partitioned by a hash bucket of the show; a merge rewrites only the buckets
+    holding shows with newly landed versions."""
     lake = lake or Lakehouse(spark)
     shows = read_raw(spark, data_dir, SHOWS).select("id", "updated", "landed_at", "status", "name")
     cut = F.lit(split_at)
-    lake.write(merge_history(None, shows.where(F.col("landed_at") < cut)), "silver", "show_status_history")
+    first = merge_history(None, shows.where(F.col("landed_at") < cut)).select(*HISTORY_COLUMNS)
+    lake.write(first.withColumn(BUCKET, bucket_of(["show_id"], DEFAULT_BUCKETS)), "silver", "show_status_history",
+               partition_by=[BUCKET])
     later = shows.where(F.col("landed_at") >= cut)
+    touched = later.select(bucket_of(["id"], DEFAULT_BUCKETS).alias(BUCKET)).distinct()
     for _ in range(2):
-        current = lake.table("silver", "show_status_history")
-        lake.write(merge_history(current, later).select(*HISTORY_COLUMNS), "silver", "show_status_history")
+        current = lake.table("silver", "show_status_history").join(touched, BUCKET, "left_semi").drop(BUCKET)
+        merged = merge_history(current, later).select(*HISTORY_COLUMNS).withColumn(
+            BUCKET, bucket_of(["show_id"], DEFAULT_BUCKETS))
+        # Written aside first: the overwrite replaces the files the merge reads.
+        staging = scratch_dir(spark, "history-merge")
+        merged.write.parquet(staging)
+        try:
+            overwrite_partitions(lake, spark.read.parquet(staging), "silver", "show_status_history")
+        finally:
+            remove_own_dir(spark, staging)
     return lake.table("silver", "show_status_history").select(*HISTORY_COLUMNS)
 
 
