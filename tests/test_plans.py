@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshow.operators.layout import compact_cluster, zorder
-from lakeshow.operators.storage import Lakehouse
+from lakeshow.operators.storage import IterationStore, Lakehouse
 from lakeshow.plans import episodes as E
 from lakeshow.plans import fact, refresh, reports
 from lakeshow.plans.silver import silver_episodes
@@ -119,3 +119,14 @@ def test_partitioned_overwrite_reads_back_after_swap(spark):
     lake.write(df, "gold", "parts", partition_by=["p"])
     lake.write(df.where("id < 10"), "gold", "parts", partition_by=["p"])
     assert lake.table("gold", "parts").count() == 10
+
+
+def test_iteration_store_keeps_only_the_latest_round(spark):
+    import os
+
+    store = IterationStore(spark, "rounds-test")
+    first = store.save(spark.range(3))
+    first_path = first.inputFiles()[0]
+    second = store.save(first.withColumn("id", F.col("id") + 10))
+    assert sorted(r.id for r in second.collect()) == [10, 11, 12]
+    assert not os.path.exists(first_path.removeprefix("file:"))
