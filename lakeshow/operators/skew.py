@@ -45,16 +45,19 @@ def salt_plan(
     return F.broadcast(plan.checkpoint(eager=True))
 
 
-def salt_rows(df: DataFrame, plan: DataFrame, keys: Sequence[str], spread: Sequence[str | Column]) -> DataFrame:
+def salt_rows(
+    df: DataFrame, plan: DataFrame, keys: Sequence[str], spread: Sequence[str | Column], keep: Sequence[str] = ()
+) -> DataFrame:
     """Give each row of the large side a salt in [0, salts) from a hash of ``spread`` columns.
 
-    Keys match null-safely, so a hot NULL key is split as well.
+    Keys match null-safely, so a hot NULL key is split as well. ``keep`` names plan columns
+    to carry onto the rows (NULL for cold keys).
 
     Hashing row content (not a random number) keeps the salt deterministic under task retry,
     and equal rows share a salt, so a later distinct stays local to (key, salt).
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in spread]
-    hot = plan.select(*[F.col(k).alias(f"_hot_{k}") for k in keys], SALTS)
+    hot = plan.select(*[F.col(k).alias(f"_hot_{k}") for k in keys], SALTS, *keep)
     cond = [df[k].eqNullSafe(hot[f"_hot_{k}"]) for k in keys]
     joined = df.join(hot, cond, "left").drop(*[f"_hot_{k}" for k in keys])
     salt = F.when(

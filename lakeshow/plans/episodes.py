@@ -154,12 +154,14 @@ def sample_episodes_by_show(
     base = eps.where(F.col("show_id").isNotNull()).select(
         "show_id", "episode_id", "episode_name", "season", "airdate", "runtime", "rating_average")
     counts = base.groupBy("show_id").agg(F.count(F.lit(1)).alias("_n"))
-    ks = counts.select("show_id", F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(fraction))).alias("_k"))
     keyed = base.withColumn("_u", F.xxhash64("episode_id", F.lit(seed)))
-    plan = salt_plan(counts, ["show_id"], "_n", rows_per_task=rows_per_task, split_limit="_n")
-    salted = salt_rows(keyed, plan, ["show_id"], ["episode_id"]).join(ks, "show_id", "inner")
+    plan = salt_plan(counts, ["show_id"], "_n", rows_per_task=rows_per_task, split_limit="_n", carry=["_n"])
+    salted = salt_rows(keyed, plan, ["show_id"], ["episode_id"], keep=["_n"])
+    # A hot show's size comes from the plan; a cold show is one slice, so its slice count is it.
     local = Window.partitionBy("show_id", SALT).orderBy("_u", "episode_id")
-    cand = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= F.col("_k"))
+    n = F.coalesce(F.col("_n"), F.count(F.lit(1)).over(Window.partitionBy("show_id", SALT)))
+    k = F.greatest(F.lit(1), F.ceil(n * F.lit(fraction)))
+    cand = salted.withColumn("_k", k).withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= F.col("_k"))
     final = Window.partitionBy("show_id").orderBy("_u", "episode_id")
     picked = cand.withColumn("_r", F.row_number().over(final)).where(F.col("_r") <= F.col("_k"))
     return picked.select("show_id", "episode_id", "episode_name", "season", "airdate", "runtime", "rating_average")
