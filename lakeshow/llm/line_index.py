@@ -176,13 +176,14 @@ class LineIndex:
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """``docs`` with each shared line left only in the document of smallest id that holds it,
-        and ``n_lines`` (before) and ``n_dropped``. Null and empty texts are one empty line; rows
+        and ``n_lines`` (before) and ``n_dropped``, which replace columns of those names. Null and empty texts are one empty line; rows
         without an id keep all lines."""
         small = self.filters.agg(F.sum(F.aggregate("layers", F.lit(0).cast("long"), lambda a, x: a + F.length(x)))).first()[0] or 0
         filters = None
         if small <= FILTER_BYTES:
             filters = {r["shard"]: CuckooFilter([np.frombuffer(x, np.uint16).reshape(-1, CuckooFilter.SLOTS) for x in r["layers"]]) for r in self.filters.collect()}
         extra = self._keys(docs, filters).join(self.shared(), "key").where("doc_id <> first").groupBy("doc_id").agg(F.collect_set("key").alias("_keys"))
+        docs = docs.drop("n_lines", "n_dropped")
         schema = docs.schema
         columns, at = docs.columns, docs.columns.index(self.text)
 

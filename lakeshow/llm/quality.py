@@ -113,19 +113,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Pos
     return PositiveUnlabelled(min(max(prior, 1 / rows), 1 - 1 / (rows + 1))).fit(good, unlabelled)
 
 
-def score_quality(docs: DataFrame, model: PositiveUnlabelled | None) -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1. Null and empty texts have one too; without a model
-    every document scores 1."""
+def score_quality(docs: DataFrame, model: PositiveUnlabelled | None, name: str = "score") -> DataFrame:
+    """``docs`` with a score from 0 to 1 as column ``name``, which replaces one of that name. Null and
+    empty texts have one too; without a model every document scores 1."""
     if model is None:
-        return docs.withColumn("score", F.lit(1.0))
+        return docs.withColumn(name, F.lit(1.0))
+    docs = docs.drop(name)
     names, at = docs.columns, docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [model.score(x) for x in text_features(batch.column(at))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores or [np.zeros(0)]))], [*names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores or [np.zeros(0)]))], [*names, name])
 
-    return docs.mapInArrow(run, type(docs.schema)(docs.schema.fields[:]).add("score", "double"))
+    return docs.mapInArrow(run, type(docs.schema)(docs.schema.fields[:]).add(name, "double"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
