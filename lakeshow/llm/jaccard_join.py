@@ -1,11 +1,12 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles, exactly.
 
 Every document becomes a set of shingles in one global order: most frequent first, then by
-hash. Two sets can only reach the threshold if they share one of their last, rarest elements
-(as many as may be missing, plus one), so candidates meet on those. Candidates are verified in
-a prefix tree: the ordered sets compared with one leader are walked in tree order, sets with
-the same beginning share the overlap counted for it, and a branch is left as soon as the
-elements remaining below it cannot reach the overlap needed.
+hash. Similar sets must share some of their last, rarest elements, as only so many may be
+missing, so candidates meet on those. Bounds from how many are shared and how many elements are
+left behind a shared one discard most; the others are verified in a prefix tree: the ordered
+sets compared with one leader are walked in tree order, sets with the same beginning share the
+overlap counted for it, and a branch is left as soon as the elements remaining below it cannot
+reach the overlap needed.
 
 Groups of copies cost no quadratic work. Equal sets count once. Where many sets share an
 element, each is first compared with one leader; only sets still apart afterwards are compared
@@ -30,6 +31,8 @@ PERCENT = 75
 ORDERED = 1 << 18  # frequent shingles with a place of their own in the global order
 ALL_PAIRS = 16  # sets sharing an element that are all compared at once
 SALTED = 100_000  # sets sharing an element that one task takes
+SHARE = 12  # similar sets have at least one in so many of their elements in common among the rarest
+ELEMENTS = pa.schema([("e", pa.int64()), ("salt", pa.int32()), ("k", pa.int64()), ("n", pa.int32()), ("place", pa.int32())])
 
 
 def _fingerprint(hashes: np.ndarray) -> int:
@@ -68,16 +71,18 @@ def _summaries(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 def ordered_codes(hashes: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """The set in global order: a rank byte (small: frequent) above 56 bits of hash, ascending."""
-    place = np.full(len(hashes), 255, np.uint64)
+    ranks = np.full(len(hashes), 255, np.uint64)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
         found = frequent[at] == hashes
-        place[found] = rank[at[found]]
-    return np.sort((place << np.uint64(56)) | (hashes >> np.uint64(8)))
+        ranks[found] = rank[at[found]]
+    return np.sort((ranks << np.uint64(56)) | (hashes >> np.uint64(8)))
 
 
 def _rare_elements(words: int, percent: int, frequent: np.ndarray, rank: np.ndarray, most: np.ndarray):
-    """For each set the elements of which similar sets must share one, once per batch and set."""
+    """For each set, once per batch, its rarest elements with their place counted from the rarest:
+    as many as similar sets may lack and a share more, so that similar sets have that share in
+    common there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,59 +90,69 @@ def _rare_elements(words: int, percent: int, frequent: np.ndarray, rank: np.ndar
             for hashes in shingle_rows(batch.column(0), words):
                 if len(hashes) and (k := _fingerprint(hashes)) not in sets:
                     n = len(hashes)
-                    sets[k] = n, ordered_codes(hashes, frequent, rank)[-(n - -(-percent * n // 100) + 1):]
-            lengths = [len(x) for _, x in sets.values()]
+                    sets[k] = n, ordered_codes(hashes, frequent, rank)[::-1][:n - -(-percent * n // 100) + 1 + n // SHARE]
+            lengths = np.array([len(x) for _, x in sets.values()], np.int64)
             e = np.concatenate([x for _, x in sets.values()] or [np.zeros(0, np.uint64)])
             k = np.repeat(np.array(list(sets), np.int64), lengths)
-            place = (e >> np.uint64(56)).astype(np.int64)
-            salt = np.where(place < 255, (k & 0x7FFFFFFF) % most[place], 0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(e.view(np.int64)), pa.array(salt.astype(np.int32)), pa.array(k), pa.array(np.repeat(np.array([n for n, _ in sets.values()], np.int32), lengths))], ["e", "salt", "k", "n"])
+            place = np.arange(len(e)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            salt = (k & 0x7FFFFFFF) % most[(e >> np.uint64(56)).astype(np.int64)]
+            n = np.repeat(np.array([n for n, _ in sets.values()], np.int32), lengths)
+            yield pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)), pa.array(salt.astype(np.int32)), pa.array(k), pa.array(n), pa.array(place.astype(np.int32))], ELEMENTS.names)
 
     return run
 
 
-def _near(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
-    return 100 * np.minimum(n, m).astype(np.int64) >= percent * np.maximum(n, m).astype(np.int64)
+def _partition(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """The columns of a whole partition of elements, sorted, each set once per element."""
+    columns = [[np.zeros(0, kind.to_pandas_dtype())] for kind in ELEMENTS.types]
+    for batch in batches:
+        for kept, column in zip(columns, batch.columns):
+            kept.append(column.to_numpy(zero_copy_only=False))
+    out = [np.concatenate(x) for x in columns]
+    order = np.lexsort((out[2], out[0]))
+    out = [x[order] for x in out]
+    new = np.ones(len(order), bool)
+    new[1:] = (out[0][1:] != out[0][:-1]) | (out[2][1:] != out[2][:-1])
+    return [x[new] for x in out]
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Elements that several sets hold; one spread over tasks may be shared elsewhere."""
+    columns = _partition(batches)
+    if len(columns[0]):
+        start, count = _runs(columns[0])
+        keep = np.repeat((count > 1) | (np.maximum.reduceat(columns[1], start) > 0), count)
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns], ELEMENTS.names)
 
 
 def _meetings(percent: int):
-    """In one partition: pairs of sets sharing an element (``e`` null), every pair of a few sets
-    or each set with the leader of many; the members of the latter with their element."""
+    """In one partition: pairs of sets that share elements, with how many (``n``), how many they need
+    and whether one leaves enough behind it; every pair of a few sets, or each set with the leader
+    of many. ``e`` is null there; other rows are the members of the latter with their element."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [[np.zeros(0, np.int64)] for _ in range(4)]
-        for batch in batches:
-            for kept, column in zip(columns, batch.columns):
-                kept.append(column.to_numpy(zero_copy_only=False))
-        e, salt, k, n = (np.concatenate(x) for x in columns)
-        order = np.lexsort((k, e))
-        e, salt, k, n = e[order], salt[order], k[order], n[order]
-        if len(e):
-            new = np.concatenate(([True], (e[1:] != e[:-1]) | (k[1:] != k[:-1])))
-            e, salt, k, n = e[new], salt[new], k[new], n[new]
+        e, salt, k, n, place = _partition(batches)
+        if not len(e):
+            return
         start, count = _runs(e)
-        length = np.repeat(count, count)
-        place = np.arange(len(e)) - np.repeat(start, count)
-        a, b = [], []
-        for step in range(1, ALL_PAIRS):
-            at = np.flatnonzero((length <= ALL_PAIRS) & (place >= step))
-            a.append(at - step)
-            b.append(at)
-        large = length > ALL_PAIRS
-        at = np.flatnonzero(large & (place > 0))
-        a, b = np.concatenate([*a, np.repeat(start, count)[at]]), np.concatenate([*b, at])
-        near = _near(n[a], n[b], percent)
-        pairs = np.unique(np.stack([k[a[near]], k[b[near]]], 1), axis=0) if near.any() else np.zeros((0, 2), np.int64)
-        # A salted element may have few sets here and many elsewhere: they count as many.
-        spread = large | (salt_groups(e, salt) if len(e) else large)
+        length, at = np.repeat(count, count), np.arange(len(e)) - np.repeat(start, count)
+        few = [np.flatnonzero((length <= ALL_PAIRS) & (at >= step)) for step in range(1, ALL_PAIRS)]
+        a, b = np.concatenate([x - step for step, x in enumerate(few, 1)]), np.concatenate(few)
+        fits = (100 + percent) * np.minimum(n[a] - place[a], n[b] - place[b]).astype(np.int64) >= percent * (n[a].astype(np.int64) + n[b])
+        many = np.flatnonzero((length > ALL_PAIRS) & (at > 0))
+        leader = np.repeat(start, count)[many]
+        near = 100 * np.minimum(n[leader], n[many]).astype(np.int64) >= percent * np.maximum(n[leader], n[many]).astype(np.int64)
+        leader, many = leader[near], many[near]
+        need = np.concatenate([1 + np.minimum(n[a], n[b]) // SHARE, np.zeros(len(many), np.int64)])
+        pairs = np.stack([np.concatenate([k[a], k[leader]]), np.concatenate([k[b], k[many]]), need], 1)
+        pairs, which, shared = np.unique(pairs, axis=0, return_inverse=True, return_counts=True) if len(pairs) else (pairs, np.zeros(0, np.int64), np.zeros(0, np.int64))
+        fit = np.bincount(which.ravel(), np.concatenate([fits, np.ones(len(many))]), len(pairs)) > 0
+        members = (length > ALL_PAIRS) | np.repeat(np.maximum.reduceat(salt, start) > 0, count)
+        k, n, place = k[members], n[members], place[members]
         yield pa.RecordBatch.from_arrays(
-            [pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(e[spread])]), pa.array(np.concatenate([pairs[:, 0], k[spread]])),
-             pa.array(np.concatenate([pairs[:, 1], n[spread].astype(np.int64)]))], ["e", "a", "b"])
-
-    def salt_groups(e: np.ndarray, salt: np.ndarray) -> np.ndarray:
-        start, count = _runs(e)
-        return np.repeat(np.maximum.reduceat(salt, start) > 0, count)
+            [pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(e[members])]), pa.array(np.concatenate([pairs[:, 0], k])), pa.array(np.concatenate([pairs[:, 1], place])),
+             pa.array(np.concatenate([shared, n]).astype(np.int32)), pa.array(np.concatenate([pairs[:, 2], 0 * n]).astype(np.int32)), pa.array(np.concatenate([fit, n > 0]))],
+            ["e", "a", "b", "n", "need", "fits"])
 
     return run
 
@@ -196,13 +211,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     frequent, rank = frequent[by], (254 - np.minimum(253, 6 * np.log2(np.maximum(count[by], 1)))).astype(np.uint64)
     most = np.maximum(1, np.ceil(2.0 ** ((255 - np.arange(256)) / 6) / SALTED)).astype(np.int64)
 
-    rare = texts.select("text").mapInArrow(_rare_elements(words, percent, frequent, rank, most), "e long, salt int, k long, n int")
-    met = save(rare.repartition("e", "salt").mapInArrow(_meetings(percent), "e long, a long, b long"), "meetings")
-    many = met.where("e is not null").select("e", F.col("a").alias("k"), F.col("b").alias("n"))
+    elements = "e long, salt int, k long, n int, place int"
+    rare = texts.select("text").mapInArrow(_rare_elements(words, percent, frequent, rank, most), elements)
+    shared = save(rare.repartition("e", "salt").mapInArrow(_shared, elements), "shared")
+    # A partner may be smaller by the threshold, and then needs fewer elements in common.
+    able = shared.groupBy("k").agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("size")).where(f"shared >= 1 + floor(floor({percent} * size / 100) / {SHARE})")
+    able = shared.join(able.select("k"), "k", "left_semi").select("e", "salt", "k", "n", "place")
+    met = save(able.repartition("e", "salt").mapInArrow(_meetings(percent), "e long, a long, b long, n int, need int, fits boolean"), "meetings")
+    many = met.where("e is not null").select("e", F.col("a").alias("k"), "n", F.col("b").alias("place"))
     # Leaders of an element that was spread over tasks meet each other's leader here.
     first = many.groupBy("e").agg(F.min("k").alias("a"))
     across = many.groupBy("e", F.pmod("k", F.lit(64)).alias("part")).agg(F.min("k").alias("b")).join(first, "e").where("a <> b").select("a", "b")
-    pairs = save(met.where("e is null").select("a", "b").unionByName(across).distinct(), "pairs")
+    pairs = met.where("e is null").groupBy("a", "b").agg(F.sum("n").alias("n"), F.min("need").alias("need"), F.max("fits").alias("fits")).where("fits")
+    # Elements of many sets weren't counted: two sets have at most as many in common as either holds.
+    for side in ("a", "b"):
+        pairs = pairs.join(many.groupBy(F.col("k").alias(side)).agg(F.count(F.lit(1)).alias(f"more_{side}")), side, "left")
+    pairs = pairs.where("n + coalesce(if(more_a < more_b, more_a, more_b), 0) >= need").select("a", "b")
+    pairs = save(pairs.unionByName(across).distinct(), "pairs")
 
     classes = summary.where("n > 0").groupBy("k").agg(F.min("id").alias("id"))
 
@@ -223,12 +248,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = links(pairs, sets_of(pairs))
     label = components(found)
     # Sets that share a frequent element but are still apart: all such pairs are compared.
-    placed = many.join(label.withColumnRenamed("node", "k"), "k", "left").select("e", "k", "n", F.coalesce("component", "k").alias("c"))
+    placed = many.join(label.withColumnRenamed("node", "k"), "k", "left").select("e", "k", "n", "place", F.coalesce("component", "k").alias("c"))
     split = placed.groupBy("e").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high").select("e")
     placed = save(placed.join(split, "e", "left_semi"), "apart")
     largest = placed.groupBy("e", "c").count().groupBy("e").agg(F.max_by("c", F.struct("count", "c")).alias("main"))
-    others = placed.join(largest, "e").where("c <> main").select("e", F.col("k").alias("x"), F.col("n").alias("nx"), F.col("c").alias("cx"))
-    rest = others.join(placed, "e").where("cx <> c and 100 * least(n, nx) >= %d * greatest(n, nx)" % percent)
+    others = placed.join(largest, "e").where("c <> main").select("e", F.col("k").alias("x"), F.col("n").alias("nx"), F.col("place").alias("px"), F.col("c").alias("cx"))
+    rest = others.join(placed, "e").where(f"cx <> c and least(n - place, nx - px) * {100 + percent} >= {percent} * (n + nx)")
     rest = save(rest.select(F.least("x", "k").alias("a"), F.greatest("x", "k").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
     if rest.limit(1).count():
         found = found.unionByName(links(rest, sets_of(rest)))
