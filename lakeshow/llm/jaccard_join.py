@@ -9,7 +9,7 @@ overlap counted for it, and a branch is left as soon as the elements remaining b
 reach the overlap needed.
 
 Groups of copies cost no quadratic work. Equal sets count once. Where many sets share an
-element, each is first compared with one leader; only sets still apart afterwards are compared
+element, each is first compared with a few leaders; only sets still apart afterwards are compared
 with each other. The order comes from counts of frequent shingles; any order gives the same
 result, so those counts may be incomplete.
 """
@@ -30,6 +30,7 @@ from lakeshow.llm.shingles import mix, shingle_rows
 PERCENT = 75
 ORDERED = 1 << 18  # frequent shingles with a place of their own in the global order
 ALL_PAIRS = 16  # sets sharing an element that are all compared at once
+LEADERS = 10  # of more sets, those that all others are compared with first
 SALTED = 100_000  # sets sharing an element that one task takes
 SHARE = 12  # similar sets have at least one in so many of their elements in common among the rarest
 ELEMENTS = pa.schema([("e", pa.int64()), ("salt", pa.int32()), ("k", pa.int64()), ("n", pa.int32()), ("place", pa.int32())])
@@ -127,7 +128,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _meetings(percent: int):
     """In one partition: pairs of sets that share elements, with how many (``n``), how many they need
-    and whether one leaves enough behind it; every pair of a few sets, or each set with the leader
+    and whether one leaves enough behind it; every pair of a few sets, or each set with the leaders
     of many. ``e`` is null there; other rows are the members of the latter with their element."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +140,10 @@ def _meetings(percent: int):
         few = [np.flatnonzero((length <= ALL_PAIRS) & (at >= step)) for step in range(1, ALL_PAIRS)]
         a, b = np.concatenate([x - step for step, x in enumerate(few, 1)]), np.concatenate(few)
         fits = (100 + percent) * np.minimum(n[a] - place[a], n[b] - place[b]).astype(np.int64) >= percent * (n[a].astype(np.int64) + n[b])
-        many = np.flatnonzero((length > ALL_PAIRS) & (at > 0))
-        leader = np.repeat(start, count)[many]
+        large = np.flatnonzero(length > ALL_PAIRS)
+        chosen = np.concatenate([np.repeat(start + q, count)[large] for q in range(LEADERS)])
+        leader, many = np.minimum(chosen, np.tile(large, LEADERS)), np.maximum(chosen, np.tile(large, LEADERS))
+        leader, many = leader[leader < many], many[leader < many]
         near = 100 * np.minimum(n[leader], n[many]).astype(np.int64) >= percent * np.maximum(n[leader], n[many]).astype(np.int64)
         leader, many = leader[near], many[near]
         need = np.concatenate([1 + np.minimum(n[a], n[b]) // SHARE, np.zeros(len(many), np.int64)])
@@ -194,6 +197,18 @@ def _verify(percent: int):
     return run
 
 
+def _sets(texts: DataFrame, wanted: DataFrame, summary: DataFrame, words: int, frequent: np.ndarray, rank: np.ndarray) -> DataFrame:
+    """The ordered set of each wanted key, from one text that has it."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list(shingle_rows(batch.column(0), words))
+            yield pa.RecordBatch.from_arrays([pa.array([_fingerprint(x) for x in rows], pa.int64()), pa.array([ordered_codes(x, frequent, rank).tobytes() for x in rows], pa.binary())], ["k", "elements"])
+
+    ids = summary.join(wanted, "k", "left_semi").groupBy("k").agg(F.min("id").alias("id")).select("id")
+    return save(texts.join(ids, "id", "left_semi").select("text").mapInArrow(build, "k long, elements binary"), "elements")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs``: its id, ``n_shingles`` and ``component_id``, the smallest id reachable
     through pairs of documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -216,7 +231,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = save(rare.repartition("e", "salt").mapInArrow(_shared, elements), "shared")
     # A partner may be smaller by the threshold, and then needs fewer elements in common.
     able = shared.groupBy("k").agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("size")).where(f"shared >= 1 + floor(floor({percent} * size / 100) / {SHARE})")
-    able = shared.join(able.select("k"), "k", "left_semi").select("e", "salt", "k", "n", "place")
+    able = save(able.select("k"), "able")
+    elements_of = _sets(texts, able, summary, words, frequent, rank)
+    able = shared.join(able, "k", "left_semi").select("e", "salt", "k", "n", "place")
     met = save(able.repartition("e", "salt").mapInArrow(_meetings(percent), "e long, a long, b long, n int, need int, fits boolean"), "meetings")
     many = met.where("e is not null").select("e", F.col("a").alias("k"), "n", F.col("b").alias("place"))
     # Leaders of an element that was spread over tasks meet each other's leader here.
@@ -229,23 +246,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = pairs.where("n + coalesce(if(more_a < more_b, more_a, more_b), 0) >= need").select("a", "b")
     pairs = save(pairs.unionByName(across).distinct(), "pairs")
 
-    classes = summary.where("n > 0").groupBy("k").agg(F.min("id").alias("id"))
-
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("k")).unionByName(pairs.select(F.col("b").alias("k"))).distinct().join(classes, "k")
-
-        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = list(shingle_rows(batch.column(0), words))
-                yield pa.RecordBatch.from_arrays([pa.array([_fingerprint(x) for x in rows], pa.int64()), pa.array([ordered_codes(x, frequent, rank).tobytes() for x in rows], pa.binary())], ["k", "elements"])
-
-        return save(texts.join(wanted.select("id"), "id", "left_semi").select("text").mapInArrow(build, "k long, elements binary"), "elements")
-
-    def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        rows = pairs.join(sets.select(F.col("k").alias("b"), F.col("elements").alias("member")), "b").join(sets.select(F.col("k").alias("a"), F.col("elements").alias("leader")), "a")
+    def links(pairs: DataFrame) -> DataFrame:
+        rows = pairs.join(elements_of.select(F.col("k").alias("b"), F.col("elements").alias("member")), "b").join(elements_of.select(F.col("k").alias("a"), F.col("elements").alias("leader")), "a")
         return save(rows.select("a", "b", "leader", "member").mapInArrow(_verify(percent), "a long, b long"), "links")
 
-    found = links(pairs, sets_of(pairs))
+    found = links(pairs)
     label = components(found)
     # Sets that share a frequent element but are still apart: all such pairs are compared.
     placed = many.join(label.withColumnRenamed("node", "k"), "k", "left").select("e", "k", "n", "place", F.coalesce("component", "k").alias("c"))
@@ -256,9 +261,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rest = others.join(placed, "e").where(f"cx <> c and least(n - place, nx - px) * {100 + percent} >= {percent} * (n + nx)")
     rest = save(rest.select(F.least("x", "k").alias("a"), F.greatest("x", "k").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
     if rest.limit(1).count():
-        found = found.unionByName(links(rest, sets_of(rest)))
+        found = found.unionByName(links(rest))
         label = components(found)
 
+    classes = summary.where("n > 0").groupBy("k").agg(F.min("id").alias("id"))
     classes = classes.join(label.withColumnRenamed("node", "k"), "k", "left").select("k", "id", F.coalesce("component", "k").alias("c"))
     smallest = classes.groupBy("c").agg(F.min("id").alias("component_id"))
     classes = classes.join(smallest, "c").select("k", "component_id")
