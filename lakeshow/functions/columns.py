@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Lenient calendar date: yyyy, yyyy-m or yyyy-m-d, one or two digit month and day.
-_LENIENT_DATE = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?$"
+_LENIENT_DATE = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?\z"
 # Strict ISO calendar date: exactly yyyy-mm-dd.
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 UNKNOWN_YEAR = 9999
 

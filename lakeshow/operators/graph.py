@@ -10,13 +10,15 @@ lost executor recomputes at most one iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshow.operators.storage import IterationStore
 
 
-def connected_components(edges: DataFrame, node: str = "person_id", via: str = "show_id", max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "person_id", via: str = "show_id") -> DataFrame:
     """Component of every node: the smallest node id reachable through shared ``via`` values.
 
     Min-label propagation node -> via -> node, followed by one pointer jump per round (a
@@ -25,7 +27,7 @@ def connected_components(edges: DataFrame, node: str = "person_id", via: str = "
     e = edges.select(node, via).distinct()
     store = IterationStore(edges.sparkSession, "components")
     labels = store.save(e.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_iter):
+    while True:
         via_min = e.join(labels, node).groupBy(via).agg(F.min("label").alias("vl"))
         offered = e.join(via_min, via).groupBy(node).agg(F.min("vl").alias("nl"))
         step = labels.join(offered, node, "left").select(
@@ -90,7 +92,7 @@ def _neighbour_sum(edges: DataFrame, directed: DataFrame, values: DataFrame, val
                       - F.coalesce("corr", F.lit(0))).alias("total"))
 
 
-def pagerank(edges: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: float = 5e-5, max_iter: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: float = 5e-5) -> DataFrame:
     """PageRank of the co-star graph (each co-star edge once) without materialising it: each
     node passes score / degree to every distinct co-star through the person-show edges.
 
@@ -104,7 +106,7 @@ def pagerank(edges: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: flo
     e = edges.join(deg.select("person_id"), "person_id", "left_semi").checkpoint(eager=True)
     store = IterationStore(edges.sparkSession, "pagerank")
     ranks = store.save(deg.withColumn("score", F.lit(1.0 / n)))
-    for _ in range(max_iter):
+    while True:
         contrib = ranks.select("person_id", (F.col("score") / F.col("degree")).alias("c"))
         summed = _neighbour_sum(e, directed, contrib, "c")
         nxt = ranks.join(summed, "person_id", "left").select(
@@ -118,7 +120,7 @@ def pagerank(edges: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("person_id", "score", "degree")
 
 
-def bfs_shortest_paths(edges: DataFrame, pairs: DataFrame, source: int, max_hops: int = 1000) -> DataFrame:
+def bfs_shortest_paths(edges: DataFrame, pairs: DataFrame, source: int) -> DataFrame:
     """Hops and number of distinct shortest co-star paths from ``source`` to every reachable
     person, layer by layer over the person-show edges."""
     directed = _both_directions(pairs).checkpoint(eager=True)
@@ -127,7 +129,7 @@ def bfs_shortest_paths(edges: DataFrame, pairs: DataFrame, source: int, max_hops
     layers = IterationStore(edges.sparkSession, "bfs-layer")
     visited = seen.save(start.select("person_id", F.lit(0).alias("hops"), F.lit(1).cast("decimal(38,0)").alias("paths")))
     frontier = visited
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         reach = _neighbour_sum(edges, directed, frontier.select("person_id", F.lit(1).alias("one")), "one")
         paths = _neighbour_sum(edges, directed, frontier.select("person_id", "paths"), "paths")
         new = (reach.where(F.col("total") > 0).select("person_id")

@@ -28,7 +28,7 @@ def _chunked(df: DataFrame, group: list[str], first_order: str, rows_per_task: i
     plan = salt_plan(counts, group, "_n", rows_per_task=rows_per_task, split_limit="_n", carry=["_lo", "_hi"])
     hot = plan.select(*[F.col(g).alias(f"_h_{g}") for g in group], SALTS, "_lo", "_hi")
     cond = [df[g].eqNullSafe(hot[f"_h_{g}"]) for g in group]
-    j = df.join(F.broadcast(hot), cond, "left").drop(*[f"_h_{g}" for g in group])
+    j = df.join(hot, cond, "left").drop(*[f"_h_{g}" for g in group])
     width = (F.col("_hi") - F.col("_lo") + 1) / F.col(SALTS)
     chunk = F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(
         F.least(F.floor((F.col(first_order).cast("double") - F.col("_lo")) / width), F.col(SALTS) - 1))

@@ -2,7 +2,7 @@
 
 A key is hot when its weight (for a join, the rows it will produce) exceeds a per-task budget.
 Only hot keys are listed, so the plan table has at most ``total_weight / rows_per_task`` rows:
-a proven bound that makes it safe to broadcast. Cold keys keep salt 0 and shuffle as usual.
+adaptive execution broadcasts it if it is small. Cold keys keep salt 0 and shuffle as usual.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ SALT = "_salt"
 SALTS = "_salts"
 
 DEFAULT_ROWS_PER_TASK = 2_000_000
-DEFAULT_MAX_SALTS = 4096
 
 
 def salt_plan(
@@ -24,25 +23,22 @@ def salt_plan(
     keys: Sequence[str],
     weight: str | Column,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_salts: int = DEFAULT_MAX_SALTS,
     split_limit: str | Column | None = None,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Hot keys with their number of salts: ``ceil(weight / rows_per_task)``, at most
-    ``max_salts`` and at most ``split_limit`` (e.g. the rows available to split); ``carry``
+    ``split_limit`` (e.g. the rows available to split); ``carry``
     keeps further per-key columns.
 
     The plan is checkpointed once (eagerly, to the checkpoint directory), so the weights are
     computed a single time however often the plan is joined."""
     w = F.col(weight) if isinstance(weight, str) else weight
     n = F.ceil(w / F.lit(rows_per_task))
-    n = F.least(n, F.lit(max_salts))
     if split_limit is not None:
         lim = F.col(split_limit) if isinstance(split_limit, str) else split_limit
         n = F.least(n, lim)
     plan = weights.select(*keys, *carry, n.cast("int").alias(SALTS)).where(F.col(SALTS) > 1)
-    # Bounded by total weight / rows_per_task rows, so broadcasting it is safe.
-    return F.broadcast(plan.checkpoint(eager=True))
+    return plan.checkpoint(eager=True)
 
 
 def salt_rows(

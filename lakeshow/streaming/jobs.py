@@ -21,10 +21,13 @@ from lakeshow.sources import api
 from lakeshow.operators.upsert import BUCKET, upsert
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the rows of Parquet files landing in ``source_dir`` (oldest files first)."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the rows of Parquet files landing in ``source_dir`` (oldest files first);
+    ``files_per_batch`` limits how many one micro-batch takes."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def run(query: StreamingQuery) -> None:
