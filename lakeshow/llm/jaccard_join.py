@@ -3,7 +3,8 @@
 Every document becomes a set of shingles in one global order: most frequent first, then by
 hash. Similar sets must share some of their last, rarest elements, as only so many may be
 missing, so candidates meet on those. Bounds from how many are shared and how many elements are
-left behind a shared one discard most; the others are verified in a prefix tree: the ordered
+left behind a shared one discard most, and so does a small sketch of each set, in which two sets
+differ in at most as many bits as in elements. The others are verified in a prefix tree: the ordered
 sets compared with one leader are walked in tree order, sets with the same beginning share the
 overlap counted for it, and a branch is left as soon as the elements remaining below it cannot
 reach the overlap needed.
@@ -43,6 +44,21 @@ def _fingerprint(hashes: np.ndarray) -> int:
     return int(mix(hashes.sum(dtype=np.uint64, keepdims=True) * np.uint64(3) ^ np.bitwise_xor.reduce(hashes))[0].view(np.int64))
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """One bit for each group of hashes: whether the set holds an odd number of them. There are
+    at least two bits for each element, and a power of two, so that sketches can be folded."""
+    bits = max(512, 1 << (2 * len(hashes)).bit_length())
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound, from two sketches, of how many elements only one of the sets holds."""
+    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(folded ^ short).sum())
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of each run of equal values in a sorted array."""
     start = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.zeros(0, np.int64)
@@ -50,22 +66,24 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _summaries(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per document its set's size and fingerprint; per batch, without an id, the shingles that
+    """Per document its set's size, fingerprint and sketch; per batch, without an id, the shingles that
     many different sets of the batch hold, with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, sets = [], [], {}
+            sizes, prints, sketches, sets = [], [], [], {}
             for hashes in shingle_rows(batch.column(1), words):
                 sizes.append(len(hashes))
                 prints.append(_fingerprint(hashes))
+                sketches.append(sketch(hashes))
                 sets[prints[-1]] = hashes
             every = np.sort(np.concatenate(list(sets.values()) or [np.zeros(0, np.uint64)]))
             start, count = _runs(every)
             many = count >= max(4, len(sets) // 500)
             ids = pa.concat_arrays([batch.column(0).cast(pa.int64()), pa.nulls(int(many.sum()), pa.int64())])
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(np.concatenate([sizes, count[many]]).astype(np.int64)), pa.array(np.concatenate([np.array(prints, np.int64), every[start[many]].view(np.int64)]))], ["id", "n", "k"])
+                [ids, pa.array(np.concatenate([sizes, count[many]]).astype(np.int64)), pa.array(np.concatenate([np.array(prints, np.int64), every[start[many]].view(np.int64)])),
+                 pa.array(sketches + [None] * int(many.sum()), pa.binary())], ["id", "n", "k", "sketch"])
 
     return run
 
@@ -181,6 +199,19 @@ def tree_overlaps(leader: np.ndarray, members: list[np.ndarray], percent: int) -
     return linked
 
 
+def _near_sketches(percent: int):
+    """Candidate pairs whose sketches leave the similarity possible."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # 100 * overlap >= percent * union bounds the elements that only one set holds.
+            most = (100 - percent) * batch.column(2).to_numpy() // (100 + percent)
+            apart = [least_difference(a.as_py(), b.as_py()) for a, b in zip(batch.column(3), batch.column(4))]
+            yield batch.select([0, 1]).filter(pa.array(np.array(apart, np.int64) <= most))
+
+    return run
+
+
 def _verify(percent: int):
     """Links among candidate pairs, whose rows come in runs of one leader."""
 
@@ -218,7 +249,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     come back as often. Other columns are not looked at."""
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    seen = save(texts.mapInArrow(_summaries(words), "id long, n long, k long"), "sets")
+    seen = save(texts.mapInArrow(_summaries(words), "id long, n long, k long, sketch binary"), "sets")
     summary = seen.where("id is not null")
     top = seen.where("id is null").groupBy("k").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "k").limit(ORDERED).toPandas()
     frequent, count = top["k"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
@@ -232,7 +263,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # A partner may be smaller by the threshold, and then needs fewer elements in common.
     able = shared.groupBy("k").agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("size")).where(f"shared >= 1 + floor(floor({percent} * size / 100) / {SHARE})")
     able = save(able.select("k"), "able")
-    elements_of = _sets(texts, able, summary, words, frequent, rank)
+    sketches = save(summary.join(able, "k", "left_semi").dropDuplicates(["k"]).select("k", "n", "sketch"), "sketches")
     able = shared.join(able, "k", "left_semi").select("e", "salt", "k", "n", "place")
     met = save(able.repartition("e", "salt").mapInArrow(_meetings(percent), "e long, a long, b long, n int, need int, fits boolean"), "meetings")
     many = met.where("e is not null").select("e", F.col("a").alias("k"), "n", F.col("b").alias("place"))
@@ -247,7 +278,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = save(pairs.unionByName(across).distinct(), "pairs")
 
     def links(pairs: DataFrame) -> DataFrame:
-        rows = pairs.join(elements_of.select(F.col("k").alias("b"), F.col("elements").alias("member")), "b").join(elements_of.select(F.col("k").alias("a"), F.col("elements").alias("leader")), "a")
+        for side in ("b", "a"):
+            pairs = pairs.join(sketches.select(F.col("k").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+        near = pairs.select("a", "b", F.expr("n_a + n_b"), "sketch_a", "sketch_b").mapInArrow(_near_sketches(percent), "a long, b long")
+        near = save(near, "near")
+        elements_of = _sets(texts, near.select(F.explode(F.array("a", "b")).alias("k")).distinct(), summary, words, frequent, rank)
+        rows = near.join(elements_of.select(F.col("k").alias("b"), F.col("elements").alias("member")), "b").join(elements_of.select(F.col("k").alias("a"), F.col("elements").alias("leader")), "a")
         return save(rows.select("a", "b", "leader", "member").mapInArrow(_verify(percent), "a long, b long"), "links")
 
     found = links(pairs)

@@ -70,6 +70,16 @@ def test_prefix_tree_counts_overlaps_exactly():
     assert jaccard_join.tree_overlaps(leader, members, 75) == want
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 1 << 63, 9000).astype(np.uint64)
+    for sizes in [(1, 1), (300, 290), (300, 900), (4000, 9000)]:
+        a, b = (np.unique(rng.choice(pool[:max(sizes)], n, replace=False)) for n in sizes)
+        bound = jaccard_join.least_difference(jaccard_join.sketch(a), jaccard_join.sketch(b))
+        assert bound <= len(np.setxor1d(a, b))
+    assert jaccard_join.least_difference(jaccard_join.sketch(pool[:400]), jaccard_join.sketch(pool[400:800])) > 2 * 400 // 7
+
+
 def test_word_encoder_equals_the_tokenizer():
     encoder = WordEncoder.of(f"{TOKENIZERS}/{WORD_TOKENIZER}")
     texts = [*TEXTS, "a\x01b \x00", "<|endoftext|> İΣς", "it's they'll ²½ ªµ"]
