@@ -1,9 +1,10 @@
 """Catalog tables over Parquet with safe replacement and schema policies.
 
-Every overwrite writes a fresh version directory first and only then points the catalog entry
-at it, so a failed write leaves the previous table readable and unchanged. Appends go through
-``insertInto`` on the current version. Old version directories are kept (they are what earlier
-readers still see); removing them is an operator's retention decision.
+Every overwrite writes and registers a table of its own, the new version, and only then replaces
+the view that carries the public name. Readers see the old rows or the new ones, and a stop at any
+point leaves the old version in place. Appends go through ``insertInto`` on the current version.
+Old versions are kept (they are what earlier readers still see); removing them is an operator's
+retention decision.
 
 The table root defaults to the session's ``spark.sql.warehouse.dir``; scratch space for
 checkpoints and landing areas comes from ``spark.checkpoint.dir``. Both are cluster settings,
@@ -13,7 +14,7 @@ read from the session, never hard-coded.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from lakeshow.operators.schema import align_to_table
 
 LAYERS = ("bronze", "silver", "gold")
+VERSION = "lakeshow.version"  # view property that names the current version's table
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -73,17 +75,19 @@ class Lakehouse:
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(_quote(self.name(layer, table)))
 
-    def location(self, layer: str, table: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.name(layer, table))}").collect()
-        for r in rows:
-            if r[0] == "Location":
-                return r[1]
-        raise RuntimeError(f"no location for {self.name(layer, table)}")
+    def version(self, layer: str, table: str) -> str:
+        """Name of the table that holds the current version."""
+        view = _quote(self.name(layer, table))
+        return self.spark.sql(f"SHOW TBLPROPERTIES {view} ('{VERSION}')").first()["value"]
 
     def partition_columns(self, layer: str, table: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(self.name(layer, table))
+        cols = self.spark.catalog.listColumns(self.version(layer, table))
         return [c.name for c in cols if c.isPartition]
 
+    def new_path(self, layer: str, table: str) -> str:
+        """A folder of the table that no version uses yet."""
+        return f"{self.root}/{self.namespace(layer)}.db/{table}/v-{uuid.uuid4().hex[:16]}"
+
     # -- writes --------------------------------------------------------------------------
     def write(
         self,
@@ -110,7 +114,7 @@ class Lakehouse:
             return self._append(df, layer, table, policy)
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown write mode: {mode}")
-        path = f"{self.root}/{self.namespace(layer)}.db/{table}/v-{uuid.uuid4().hex[:16]}"
+        path = self.new_path(layer, table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -119,7 +123,7 @@ class Lakehouse:
         return self.table(layer, table)
 
     def _append(self, df: DataFrame, layer: str, table: str, policy: str) -> DataFrame:
-        name = self.name(layer, table)
+        name = self.version(layer, table)
         current = self.table(layer, table).schema
         if policy == "merge":
             have = {f.name for f in current.fields}
@@ -127,6 +131,7 @@ class Lakehouse:
             if new_cols:
                 cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new_cols)
                 self.spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS ({cols})")
+                self._publish(self.name(layer, table), name)
                 current = self.table(layer, table).schema
         elif policy == "replace":
             df = align_to_table(df, current, "strict")
@@ -136,20 +141,22 @@ class Lakehouse:
         return self.table(layer, table)
 
     def _point_to(self, name: str, schema: StructType, partition_by: list[str], path: str) -> None:
-        """Register (or re-register) the catalog entry for ``name`` at ``path``.
-
-        The data at ``path`` is complete before this runs; the old version's files are left in
-        place, so the swap never exposes a partial table.
-        """
+        """Register the complete data at ``path`` as a new version, partitions included, and then
+        make it the one that ``name`` shows."""
+        version = f"{name}_{path.rsplit('-', 1)[1]}"
         fields = [f for f in schema.fields if f.name not in partition_by] + [
             schema[c] for c in partition_by
         ]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-        self.spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet{parts} LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {_quote(version)} ({ddl}) USING parquet{parts} LOCATION '{path}'")
         if partition_by:
-            self.spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {_quote(version)} RECOVER PARTITIONS")
+        self._publish(name, version)
+
+    def _publish(self, name: str, version: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} TBLPROPERTIES ('{VERSION}' = '{version}') "
+                       f"AS SELECT * FROM {_quote(version)}")
 
     def rewrite(
         self,
@@ -167,17 +174,27 @@ class Lakehouse:
         return self.write(transform(current).select(*cols), layer, table, partition_by=parts)
 
 
-def overwrite_partitions(lake: Lakehouse, df: DataFrame, layer: str, table: str) -> DataFrame:
-    """Replace only the partitions of ``layer.table`` that ``df`` holds rows for (dynamic
-    partition overwrite); other partitions keep their files untouched."""
-    name = lake.name(layer, table)
-    current = lake.table(layer, table)
-    ordered = align_to_table(df, current.schema, "strict").select(*[f"`{f.name}`" for f in current.schema.fields])
-    parts = lake.partition_columns(layer, table)
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(lake.location(layer, table)))
-    lake.spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
-    lake.spark.catalog.refreshTable(name)
+def replace_buckets(lake: Lakehouse, df: DataFrame, layer: str, table: str, buckets: Iterable[int]) -> DataFrame:
+    """Make ``df`` the content of the given ``buckets`` of a table partitioned by one integer column.
+
+    The rows are written to new folders first, so ``df`` may read the table itself; then each
+    bucket is pointed at its folder, an empty one if ``df`` has no rows for it. Until then it shows
+    its old rows, whose files stay. A stop in between leaves every bucket whole, old or new."""
+    spark, version = lake.spark, lake.version(layer, table)
+    [column] = lake.partition_columns(layer, table)
+    schema = lake.table(layer, table).schema
+    path = lake.new_path(layer, table)
+    align_to_table(df, schema, "strict").select(*[f"`{f.name}`" for f in schema.fields]).write.partitionBy(column).parquet(path)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote(version)}").collect()}
+    for bucket in buckets:
+        folder = f"{path}/{column}={bucket}"
+        files.mkdirs(hadoop(folder))
+        partition = f"PARTITION (`{column}` = {bucket})"
+        change = f"{partition} SET LOCATION" if f"{column}={bucket}" in known else f"ADD {partition} LOCATION"
+        spark.sql(f"ALTER TABLE {_quote(version)} {change} '{folder}'")
+    spark.catalog.refreshTable(version)
     return lake.table(layer, table)
 
 

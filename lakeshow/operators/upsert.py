@@ -2,8 +2,8 @@
 micro-batches).
 
 A batch's rows replace the table rows with the same key. The table is partitioned by a
-hash bucket of the key and each batch rewrites only the buckets it touches (dynamic partition
-overwrite), so cost follows the batch, not the table. Replaying a batch gives the same table,
+hash bucket of the key and each batch rewrites only the buckets it touches, each of which shows its
+old rows until its new ones are complete. Replaying a batch gives the same table,
 which makes merges idempotent and ``foreachBatch`` sinks exactly-once across restarts.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshow.operators.storage import Lakehouse, overwrite_partitions, remove_own_dir, scratch_dir
+from lakeshow.operators.storage import Lakehouse, remove_own_dir, replace_buckets, scratch_dir
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -45,16 +45,13 @@ def upsert(
     current = lake.table(layer, table)
     if prefer is not None:
         staged = prefer(current, staged)
-    touched = staged.select(BUCKET).distinct()
-    cur = current.join(touched, BUCKET, "left_semi")
-    kept = cur.join(staged.select(*keys), [cur[k].eqNullSafe(staged[k]) for k in keys], "left_anti")
-    merged = kept.unionByName(staged.select(*current.columns))
-    # The new bucket contents are written aside first (the overwrite replaces the files they
-    # are read from), then swapped in; the staging copy is removed afterwards.
-    spark = lake.spark
-    staging = scratch_dir(spark, f"upsert-{table}")
-    merged.write.parquet(staging)
-    try:
-        overwrite_partitions(lake, spark.read.parquet(staging), layer, table)
-    finally:
-        remove_own_dir(spark, staging)
+    # The batch is used three times: computed once, and unaffected by the merge itself.
+    path = scratch_dir(lake.spark, f"upsert-{table}")
+    staged.write.parquet(path)
+    staged = lake.spark.read.schema(staged.schema).parquet(path)
+    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]  # at most ``buckets``
+    if touched:
+        cur = current.where(F.col(BUCKET).isin(touched))
+        kept = cur.join(staged.select(*keys), [cur[k].eqNullSafe(staged[k]) for k in keys], "left_anti")
+        replace_buckets(lake, kept.unionByName(staged.select(*current.columns)), layer, table, touched)
+    remove_own_dir(lake.spark, path)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshow.operators.storage import Lakehouse, overwrite_partitions, remove_own_dir, scratch_dir
+from lakeshow.operators.storage import Lakehouse, replace_buckets, scratch_dir
 from lakeshow.operators.upsert import BUCKET, DEFAULT_BUCKETS, bucket_of, upsert
 from lakeshow.operators.versions import latest_per_key
 from lakeshow.plans.silver import SILVER_CAST_COLUMNS, SILVER_EPISODES_COLUMNS, silver_cast
@@ -170,6 +170,14 @@ def _bucket(df: DataFrame) -> DataFrame:
     return df.withColumn("show_bucket", F.coalesce(F.pmod(F.xxhash64("show_id"), F.lit(CAST_BUCKETS)), F.lit(-1)).cast("int"))
 
 
+def replace_cast_in_place(lake: Lakehouse, table: str, shows: DataFrame, rows: DataFrame) -> None:
+    """Make ``rows`` the credits of ``shows`` in a silver cast table bucketed by show. A show
+    without rows is left with no credits; only the buckets that hold such shows are rewritten."""
+    affected = [r[0] for r in _bucket(shows).select("show_bucket").distinct().collect()]  # at most CAST_BUCKETS
+    current = lake.table("silver", table).where(F.col("show_bucket").isin(affected)).drop("show_bucket")
+    replace_buckets(lake, _bucket(replace_cast(current, shows, rows)), "silver", table, affected)
+
+
 def build_replace_refetched_cast(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Write silver cast bucketed by show, then replace the credits of every show with a usable
     re-fetch: only the buckets holding such shows are rewritten."""
@@ -177,17 +185,7 @@ def build_replace_refetched_cast(spark: SparkSession, data_dir: str, lake: Lakeh
     base = silver_cast(read_raw(spark, data_dir, CAST)).withColumn("source", F.lit("landed"))
     lake.write(_bucket(base), "silver", "cast_replaced", partition_by=["show_bucket"])
     shows, rows = refetched_cast_rows(read_raw(spark, data_dir, RESPONSES))
-    affected = _bucket(shows).select("show_bucket").distinct()
-    current = lake.table("silver", "cast_replaced")
-    in_affected = current.join(affected, "show_bucket", "left_semi").drop("show_bucket")
-    staged = _bucket(replace_cast(in_affected, shows, rows))
-    # The rows to write are materialised first: the write replaces files the plan reads.
-    staged_path = scratch_dir(spark, "cast_replace")
-    staged.write.parquet(staged_path)
-    try:
-        overwrite_partitions(lake, spark.read.parquet(staged_path), "silver", "cast_replaced")
-    finally:
-        remove_own_dir(spark, staged_path)
+    replace_cast_in_place(lake, "cast_replaced", shows, rows)
     return lake.table("silver", "cast_replaced").select(*SILVER_CAST_COLUMNS, "source")
 
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshow.operators.storage import Lakehouse, overwrite_partitions, remove_own_dir, scratch_dir
+from lakeshow.operators.storage import Lakehouse, replace_buckets
 from lakeshow.operators.upsert import BUCKET, DEFAULT_BUCKETS, bucket_of
 from lakeshow.sources.landed import SHOWS, UPDATES, read_raw
 
@@ -85,18 +85,12 @@ def build_show_status_history(
     lake.write(first.withColumn(BUCKET, bucket_of(["show_id"], DEFAULT_BUCKETS)), "silver", "show_status_history",
                partition_by=[BUCKET])
     later = shows.where(F.col("landed_at") >= cut)
-    touched = later.select(bucket_of(["id"], DEFAULT_BUCKETS).alias(BUCKET)).distinct()
+    touched = [r[0] for r in later.select(bucket_of(["id"], DEFAULT_BUCKETS)).distinct().collect()]
     for _ in range(2):
-        current = lake.table("silver", "show_status_history").join(touched, BUCKET, "left_semi").drop(BUCKET)
+        current = lake.table("silver", "show_status_history").where(F.col(BUCKET).isin(touched)).drop(BUCKET)
         merged = merge_history(current, later).select(*HISTORY_COLUMNS).withColumn(
             BUCKET, bucket_of(["show_id"], DEFAULT_BUCKETS))
-        # Written aside first: the overwrite replaces the files the merge reads.
-        staging = scratch_dir(spark, "history-merge")
-        merged.write.parquet(staging)
-        try:
-            overwrite_partitions(lake, spark.read.parquet(staging), "silver", "show_status_history")
-        finally:
-            remove_own_dir(spark, staging)
+        replace_buckets(lake, merged, "silver", "show_status_history", touched)
     return lake.table("silver", "show_status_history").select(*HISTORY_COLUMNS)
 
 
