@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshow.operators.skew import SALT, salt_plan, salt_rows
-
 
 def _ordered(col: str, descending: bool):
     c = F.col(col)
@@ -68,28 +66,10 @@ def rank_in_group(
 
 
 def top_k_with_ties(
-    df: DataFrame,
-    group: Sequence[str],
-    score: str,
-    k: int,
-    out: str,
-    *,
-    descending: bool = True,
-    spread: Sequence[str] = (),
-    rows_per_task: int = 2_000_000,
+    df: DataFrame, group: Sequence[str], score: str, k: int, out: str, *, descending: bool = True
 ) -> DataFrame:
     """Rows ranked ``k`` or better within their group (rank with gaps, so ties can add rows).
 
-    Hot groups are split first: within a salted slice a row's rank is never worse than its
-    rank in the whole group, so the slice's own top-k (with ties) holds every global winner.
-    The final rank then runs over at most ``k``-plus-ties rows per slice.
-    """
-    keys = list(group)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    plan = salt_plan(counts, keys, "_n", rows_per_task=rows_per_task, split_limit="_n")
-    salted = salt_rows(df, plan, keys, list(spread) or df.columns)
-    local = Window.partitionBy(*keys, SALT).orderBy(_ordered(score, descending))
-    survivors = salted.withColumn("_local", F.rank().over(local)).where(F.col("_local") <= k)
-    final = Window.partitionBy(*keys).orderBy(_ordered(score, descending))
-    ranked = survivors.withColumn(out, F.rank().over(final).cast("int"))
-    return ranked.where(F.col(out) <= k).drop("_local", SALT)
+    Ranks come from each group's distinct scores, so no task sorts the rows of a large group,
+    not even when most of them tie."""
+    return rank_over_all(df, score, out, descending=descending, within=group).where(F.col(out) <= k)

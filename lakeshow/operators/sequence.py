@@ -1,10 +1,10 @@
 """Previous-row lookups and positions within ordered groups, safe for very large groups.
 
-A window partitioned by the group puts a whole group in one task. Here a group whose row
-count exceeds a task budget is cut into chunks by equal-width ranges of its first ordering
-column (chunks follow the order, so rows never cross), the window runs per (group, chunk),
-and the first row of each chunk takes its predecessor from a per-chunk summary: one row per
-chunk, which is small. Cold groups form a single chunk and behave like a plain window.
+A window partitioned by the group puts a whole group in one task. Here all rows are first dealt
+into ranges of about equal size by the group and every ordering column, so that a large group
+covers several ranges, however many of its rows share a date. The window runs per group and
+range, and the first row of each takes its predecessor from a summary of one row per group and
+range.
 """
 
 from __future__ import annotations
@@ -14,25 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshow.operators.skew import DEFAULT_ROWS_PER_TASK, SALTS, salt_plan
+from lakeshow.operators.storage import IterationStore
 
-CHUNK = "_chunk"
-
-
-def _chunked(df: DataFrame, group: list[str], first_order: str, rows_per_task: int) -> DataFrame:
-    counts = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(first_order).cast("double").alias("_lo"),
-        F.max(first_order).cast("double").alias("_hi"),
-    )
-    plan = salt_plan(counts, group, "_n", rows_per_task=rows_per_task, split_limit="_n", carry=["_lo", "_hi"])
-    hot = plan.select(*[F.col(g).alias(f"_h_{g}") for g in group], SALTS, "_lo", "_hi")
-    cond = [df[g].eqNullSafe(hot[f"_h_{g}"]) for g in group]
-    j = df.join(hot, cond, "left").drop(*[f"_h_{g}" for g in group])
-    width = (F.col("_hi") - F.col("_lo") + 1) / F.col(SALTS)
-    chunk = F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(
-        F.least(F.floor((F.col(first_order).cast("double") - F.col("_lo")) / width), F.col(SALTS) - 1))
-    return j.withColumn(CHUNK, chunk.cast("int")).drop(SALTS, "_lo", "_hi")
+RANGE = "_range"
 
 
 def with_previous(
@@ -42,41 +26,30 @@ def with_previous(
     carry: Sequence[str],
     *,
     position: str | None = None,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row of the same
     group in ``order`` (ascending), NULL on the group's first row. With ``position``, also add
     the row's 1-based position in its group.
 
-    The first ``order`` column must be numeric or a date; rows with NULL in it form their own
-    chunk and should be filtered out beforehand when they have no place in the order."""
+    The ranges are written and read back, as both uses of them must see the same bounds. Their
+    number is the session's shuffle partitions, fewer if those would be small, or ``ranges``."""
     group, order, carry = list(group), list(order), list(carry)
-    first = order[0]
-    keyed = df.withColumn("_o1", F.col(first).cast("long") if dict(df.dtypes)[first] != "date"
-                          else F.unix_date(F.col(first)))
-    chunked = _chunked(keyed, group, "_o1", rows_per_task)
-    w = Window.partitionBy(*group, CHUNK).orderBy(*order)
-    inner = chunked.select(
-        "*",
-        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry],
-        F.row_number().over(w).alias("_rn"),
-    )
-    summary = chunked.groupBy(*group, CHUNK).agg(
-        F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"),
-        F.count(F.lit(1)).alias("_cnt"),
-    )
-    sw = Window.partitionBy(*group).orderBy(CHUNK)
+    by = [F.col(c) for c in group + order]
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), *by).withColumn(RANGE, F.spark_partition_id())
+    dealt = IterationStore(df.sparkSession, "ranges").save(dealt)
+    w = Window.partitionBy(*group, RANGE).orderBy(*order)
+    inner = dealt.select("*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry], F.row_number().over(w).alias("_rn"))
+    summary = dealt.groupBy(*group, RANGE).agg(
+        F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"), F.count(F.lit(1)).alias("_cnt"))
+    sw = Window.partitionBy(*group).orderBy(RANGE)
     summary = summary.select(
-        *[F.col(g).alias(f"_s_{g}") for g in group], F.col(CHUNK).alias("_s_chunk"),
+        *[F.col(g).alias(f"_s_{g}") for g in group], F.col(RANGE).alias("_s_range"),
         F.lag("_last").over(sw).alias("_prev_last"),
-        F.coalesce(F.sum("_cnt").over(sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-    )
-    cond = [inner[g].eqNullSafe(summary[f"_s_{g}"]) for g in group] + [inner[CHUNK] == summary["_s_chunk"]]
-    j = inner.join(summary, cond, "left")
-    out = j.select(
+        F.coalesce(F.sum("_cnt").over(sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    cond = [inner[g].eqNullSafe(summary[f"_s_{g}"]) for g in group] + [inner[RANGE] == summary["_s_range"]]
+    return inner.join(summary, cond, "left").select(
         *[F.col(f"`{c}`") for c in df.columns],
         *[F.when(F.col("_rn") == 1, F.col("_prev_last").getField(c)).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
           for c in carry],
-        *([(F.col("_rn") + F.col("_before")).alias(position)] if position else []),
-    )
-    return out
+        *([(F.col("_rn") + F.col("_before")).alias(position)] if position else []))

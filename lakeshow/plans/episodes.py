@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshow.functions.columns import iso_date, year_or_unknown
@@ -14,7 +14,6 @@ from lakeshow.functions.text import html_to_text
 from lakeshow.operators.ranking import top_k_with_ties
 from lakeshow.operators.sequence import with_previous
 from lakeshow.operators.similarity import similar_pairs
-from lakeshow.operators.skew import DEFAULT_ROWS_PER_TASK, SALT, salt_plan, salt_rows
 from lakeshow.plans.silver import current_episodes, silver_episodes
 from lakeshow.sources.landed import EPISODES, read_raw
 
@@ -56,18 +55,17 @@ def dated_episodes(eps: DataFrame) -> DataFrame:
         "show_id", "episode_id", iso_date("airdate").alias("airdate")).where(F.col("airdate").isNotNull())
 
 
-def airing_gaps(eps: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def airing_gaps(eps: DataFrame, ranges: int | None = None) -> DataFrame:
     """Days since the show's previous dated episode (by air date, then episode id)."""
-    prev = with_previous(dated_episodes(eps), ["show_id"], ["airdate", "episode_id"], ["airdate"],
-                         rows_per_task=rows_per_task)
+    prev = with_previous(dated_episodes(eps), ["show_id"], ["airdate", "episode_id"], ["airdate"], ranges=ranges)
     return prev.select("show_id", "episode_id", "airdate",
                        F.date_diff("airdate", "prev_airdate").cast("int").alias("gap_days"))
 
 
-def show_hiatuses(eps: DataFrame, min_days: int = 365, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def show_hiatuses(eps: DataFrame, min_days: int = 365, ranges: int | None = None) -> DataFrame:
     """Breaks of at least ``min_days`` between consecutive dated episodes of a show."""
     prev = with_previous(dated_episodes(eps), ["show_id"], ["airdate", "episode_id"], ["airdate"],
-                         position="_pos", rows_per_task=rows_per_task)
+                         position="_pos", ranges=ranges)
     gap = F.date_diff("airdate", "prev_airdate")
     return prev.where(gap >= min_days).select(
         "show_id", F.col("prev_airdate").alias("gap_start"), F.col("airdate").alias("gap_end"),
@@ -83,22 +81,21 @@ def episodes_by_weekday(eps: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("episodes"), F.count_distinct("show_id").alias("shows"))
 
 
-def top_episodes_per_show(eps: DataFrame, k: int = 3, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Each show's ``k`` best-rated episodes, ties included (two-phase for very large shows)."""
+def top_episodes_per_show(eps: DataFrame, k: int = 3) -> DataFrame:
+    """Each show's ``k`` best-rated episodes, ties included."""
     rated = eps.where(F.col("show_id").isNotNull() & F.col("rating_average").isNotNull()).select(
         "show_id", "episode_id", "episode_name", "rating_average")
-    return top_k_with_ties(rated, ["show_id"], "rating_average", k, "rating_rank",
-                           spread=["episode_id"], rows_per_task=rows_per_task).select(
+    return top_k_with_ties(rated, ["show_id"], "rating_average", k, "rating_rank").select(
         "show_id", "episode_id", "episode_name", "rating_average", "rating_rank")
 
 
-def episode_numbering_gaps(eps: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def episode_numbering_gaps(eps: DataFrame, ranges: int | None = None) -> DataFrame:
     """Episode numbers missing inside each numbered season: every number between consecutive
     present numbers (and below the first) is emitted, one gap range at a time."""
     numbered = eps.where(
         F.col("show_id").isNotNull() & (F.col("season") >= 1) & (F.col("episode_number") >= 1)
     ).select("show_id", "season", F.col("episode_number").alias("number")).distinct()
-    prev = with_previous(numbered, ["show_id", "season"], ["number"], ["number"], rows_per_task=rows_per_task)
+    prev = with_previous(numbered, ["show_id", "season"], ["number"], ["number"], ranges=ranges)
     lo = F.coalesce(F.col("prev_number"), F.lit(0)) + 1
     hi = F.col("number") - 1
     gaps = prev.where(hi >= lo)
@@ -143,28 +140,19 @@ def approx_runtime_quantiles(eps: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def sample_episodes_by_show(
-    eps: DataFrame, fraction: float = 0.01, seed: int | None = None, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+    eps: DataFrame, fraction: float = 0.01, seed: int | None = None, ranges: int | None = None
 ) -> DataFrame:
     """Exactly max(1, ceil(n * fraction)) uniformly chosen episodes of every show.
 
     Each row gets a pseudo-random key from a hash of its id and a per-run seed (stable under
-    task retry); a show keeps its k smallest keys. Large shows take their k smallest per
-    salted slice first, so the final pick sees at most k rows per slice."""
+    task retry); a show keeps its k smallest keys, by their positions in the show."""
     seed = random.randrange(1 << 30) if seed is None else seed
     base = eps.where(F.col("show_id").isNotNull()).select(
         "show_id", "episode_id", "episode_name", "season", "airdate", "runtime", "rating_average")
-    counts = base.groupBy("show_id").agg(F.count(F.lit(1)).alias("_n"))
     keyed = base.withColumn("_u", F.xxhash64("episode_id", F.lit(seed)))
-    plan = salt_plan(counts, ["show_id"], "_n", rows_per_task=rows_per_task, split_limit="_n", carry=["_n"])
-    salted = salt_rows(keyed, plan, ["show_id"], ["episode_id"], keep=["_n"])
-    # A hot show's size comes from the plan; a cold show is one slice, so its slice count is it.
-    local = Window.partitionBy("show_id", SALT).orderBy("_u", "episode_id")
-    n = F.coalesce(F.col("_n"), F.count(F.lit(1)).over(Window.partitionBy("show_id", SALT)))
-    k = F.greatest(F.lit(1), F.ceil(n * F.lit(fraction)))
-    cand = salted.withColumn("_k", k).withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= F.col("_k"))
-    final = Window.partitionBy("show_id").orderBy("_u", "episode_id")
-    picked = cand.withColumn("_r", F.row_number().over(final)).where(F.col("_r") <= F.col("_k"))
-    return picked.select("show_id", "episode_id", "episode_name", "season", "airdate", "runtime", "rating_average")
+    placed = with_previous(keyed, ["show_id"], ["_u", "episode_id"], ["_u"], position="_r", ranges=ranges)
+    sizes = base.groupBy("show_id").agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) * F.lit(fraction))).alias("_k"))
+    return placed.join(sizes, "show_id").where(F.col("_r") <= F.col("_k")).select(*base.columns)
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

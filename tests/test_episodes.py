@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshow.operators.sequence import RANGE, with_previous
+from lakeshow.operators.storage import IterationStore
 from lakeshow.plans import episodes as E
 from lakeshow.plans.silver import silver_episodes
 from lakeshow.sources.landed import EPISODES, read_raw
@@ -35,13 +37,23 @@ def test_against_sql(env, fn, sql):
 @pytest.mark.parametrize("fn,sql", [
     (E.airing_gaps, E.AIRING_GAPS_SQL),
     (E.show_hiatuses, E.SHOW_HIATUSES_SQL),
-    (E.top_episodes_per_show, E.TOP_EPISODES_PER_SHOW_SQL),
     (E.episode_numbering_gaps, E.EPISODE_NUMBERING_GAPS_SQL),
 ])
 def test_hot_group_split_gives_same_rows(env, fn, sql):
-    # A tiny task budget forces every large show through the chunked / salted path.
+    # Many ranges cut every large show.
     _, con, eps = env
-    assert_same_rows(fn(eps, rows_per_task=50), con, sql)
+    assert_same_rows(fn(eps, ranges=97), con, sql)
+
+
+def test_one_hot_date_is_split(spark, monkeypatch):
+    # One show, one air date: positions must be right and no range may hold much more than its share.
+    kept = []
+    save = IterationStore.save
+    monkeypatch.setattr(IterationStore, "save", lambda self, df: kept.append(save(self, df)) or kept[-1])
+    df = spark.range(20_000).select(F.lit(1).alias("show"), F.lit("2020-01-01").cast("date").alias("day"), "id")
+    out = with_previous(df, ["show"], ["day", "id"], ["id"], position="p", ranges=10)
+    assert out.where("p <> id + 1 or not (prev_id <=> if(id = 0, null, id - 1))").count() == 0
+    assert kept[0].groupBy(RANGE).count().agg(F.max("count")).first()[0] < 6_000
 
 
 def test_summary_plain_text(spark, env):
@@ -51,7 +63,7 @@ def test_summary_plain_text(spark, env):
 
 def test_sample_counts_and_membership(spark, env):
     _, _, eps = env
-    sample = E.sample_episodes_by_show(eps, rows_per_task=50, seed=7)
+    sample = E.sample_episodes_by_show(eps, ranges=97, seed=7)
     per_show = {r.show_id: r.c for r in sample.groupBy("show_id").agg(F.count("*").alias("c")).collect()}
     sizes = {r.show_id: r.n for r in eps.where("show_id is not null").groupBy("show_id").agg(F.count("*").alias("n")).collect()}
     assert set(per_show) == set(sizes)

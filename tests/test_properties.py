@@ -36,12 +36,12 @@ events = st.lists(st.tuples(st.sampled_from([1, 2, 3, None]), st.integers(0, 50)
 @SETTINGS
 @given(events)
 def test_with_previous_equals_lag(spark, data):
-    # Group 1 is hot: a tiny task budget splits it into ordered chunks.
+    # Group 1 is large: more ranges than groups cut it into several.
     df = spark.createDataFrame([(g, t, i) for i, (g, t) in enumerate(data)] + [(1, t, 1000 + t) for t in range(30)],
                                "g int, t int, i int")
     w = Window.partitionBy("g").orderBy("t", "i")
     plain = df.withColumn("prev_t", F.lag("t").over(w)).withColumn("pos", F.row_number().over(w))
-    got = with_previous(df, ["g"], ["t", "i"], ["t"], position="pos", rows_per_task=4)
+    got = with_previous(df, ["g"], ["t", "i"], ["t"], position="pos", ranges=9)
     assert rows(got.select("g", "t", "i", "prev_t", "pos")) == rows(plain.select("g", "t", "i", "prev_t", "pos"))
 
 
@@ -52,7 +52,7 @@ def test_top_k_with_ties_equals_rank_filter(spark, data, k):
     df = spark.createDataFrame([(g, s, i) for i, (g, s) in enumerate(data)], "g int, s int, i int").where("s is not null")
     w = Window.partitionBy("g").orderBy(F.col("s").desc())
     plain = df.withColumn("r", F.rank().over(w).cast("int")).where(F.col("r") <= k)
-    got = top_k_with_ties(df, ["g"], "s", k, "r", spread=["i"], rows_per_task=3)
+    got = top_k_with_ties(df, ["g"], "s", k, "r")
     assert rows(got.select("g", "s", "i", "r")) == rows(plain.select("g", "s", "i", "r"))
 
 
