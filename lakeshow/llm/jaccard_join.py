@@ -34,7 +34,7 @@ ALL_PAIRS = 16  # sets sharing an element that are all compared at once
 LEADERS = 10  # of more sets, those that all others are compared with first
 SALTED = 100_000  # sets sharing an element that one task takes
 SHARE = 12  # similar sets have at least one in so many of their elements in common among the rarest
-ELEMENTS = pa.schema([("e", pa.int64()), ("salt", pa.int32()), ("k", pa.int64()), ("n", pa.int32()), ("place", pa.int32())])
+ELEMENTS = pa.schema([("e", pa.int64()), ("salt", pa.int32()), ("k", pa.int64()), ("n", pa.int32()), ("place", pa.int32()), ("spread", pa.bool_())])
 
 
 def _fingerprint(hashes: np.ndarray) -> int:
@@ -114,9 +114,10 @@ def _rare_elements(words: int, percent: int, frequent: np.ndarray, rank: np.ndar
             e = np.concatenate([x for _, x in sets.values()] or [np.zeros(0, np.uint64)])
             k = np.repeat(np.array(list(sets), np.int64), lengths)
             place = np.arange(len(e)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            salt = (k & 0x7FFFFFFF) % most[(e >> np.uint64(56)).astype(np.int64)]
+            salts = most[(e >> np.uint64(56)).astype(np.int64)]
+            salt = (k & 0x7FFFFFFF) % salts
             n = np.repeat(np.array([n for n, _ in sets.values()], np.int32), lengths)
-            yield pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)), pa.array(salt.astype(np.int32)), pa.array(k), pa.array(n), pa.array(place.astype(np.int32))], ELEMENTS.names)
+            yield pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)), pa.array(salt.astype(np.int32)), pa.array(k), pa.array(n), pa.array(place.astype(np.int32)), pa.array(salts > 1)], ELEMENTS.names)
 
     return run
 
@@ -136,11 +137,12 @@ def _partition(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Elements that several sets hold; one spread over tasks may be shared elsewhere."""
+    """Elements that several sets hold; one spread over tasks may be shared elsewhere, whichever
+    its salt is here."""
     columns = _partition(batches)
     if len(columns[0]):
         start, count = _runs(columns[0])
-        keep = np.repeat((count > 1) | (np.maximum.reduceat(columns[1], start) > 0), count)
+        keep = np.repeat(count > 1, count) | columns[5]
         yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns], ELEMENTS.names)
 
 
@@ -150,7 +152,7 @@ def _meetings(percent: int):
     of many. ``e`` is null there; other rows are the members of the latter with their element."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        e, salt, k, n, place = _partition(batches)
+        e, _, k, n, place, spread = _partition(batches)
         if not len(e):
             return
         start, count = _runs(e)
@@ -168,7 +170,7 @@ def _meetings(percent: int):
         pairs = np.stack([np.concatenate([k[a], k[leader]]), np.concatenate([k[b], k[many]]), need], 1)
         pairs, which, shared = np.unique(pairs, axis=0, return_inverse=True, return_counts=True) if len(pairs) else (pairs, np.zeros(0, np.int64), np.zeros(0, np.int64))
         fit = np.bincount(which.ravel(), np.concatenate([fits, np.ones(len(many))]), len(pairs)) > 0
-        members = (length > ALL_PAIRS) | np.repeat(np.maximum.reduceat(salt, start) > 0, count)
+        members = (length > ALL_PAIRS) | spread
         k, n, place = k[members], n[members], place[members]
         yield pa.RecordBatch.from_arrays(
             [pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(e[members])]), pa.array(np.concatenate([pairs[:, 0], k])), pa.array(np.concatenate([pairs[:, 1], place])),
@@ -257,14 +259,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     frequent, rank = frequent[by], (254 - np.minimum(253, 6 * np.log2(np.maximum(count[by], 1)))).astype(np.uint64)
     most = np.maximum(1, np.ceil(2.0 ** ((255 - np.arange(256)) / 6) / SALTED)).astype(np.int64)
 
-    elements = "e long, salt int, k long, n int, place int"
+    elements = "e long, salt int, k long, n int, place int, spread boolean"
     rare = texts.select("text").mapInArrow(_rare_elements(words, percent, frequent, rank, most), elements)
     shared = save(rare.repartition("e", "salt").mapInArrow(_shared, elements), "shared")
     # A partner may be smaller by the threshold, and then needs fewer elements in common.
     able = shared.groupBy("k").agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("size")).where(f"shared >= 1 + floor(floor({percent} * size / 100) / {SHARE})")
     able = save(able.select("k"), "able")
     sketches = save(summary.join(able, "k", "left_semi").dropDuplicates(["k"]).select("k", "n", "sketch"), "sketches")
-    able = shared.join(able, "k", "left_semi").select("e", "salt", "k", "n", "place")
+    able = shared.join(able, "k", "left_semi").select(*ELEMENTS.names)
     met = save(able.repartition("e", "salt").mapInArrow(_meetings(percent), "e long, a long, b long, n int, need int, fits boolean"), "meetings")
     many = met.where("e is not null").select("e", F.col("a").alias("k"), "n", F.col("b").alias("place"))
     # Leaders of an element that was spread over tasks meet each other's leader here.

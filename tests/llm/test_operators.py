@@ -49,19 +49,41 @@ def test_shingles_match_word_tuples():
         assert len(hashes) == len(sets(text))
 
 
-def test_similar_documents_match_all_pairs(spark, docs):
-    own = [sets(x) for x in TEXTS]
+def groups_of_all_pairs(texts):
+    own = [sets(x) for x in texts]
     label = list(range(len(own)))
     for i in range(len(own)):
         for j in range(i):
             if own[i] and 100 * len(own[i] & own[j]) >= 75 * len(own[i] | own[j]):
                 a, b = label[i], label[j]
                 label = [min(a, b) if x in (a, b) else x for x in label]
+    return {i: (len(x), label[i]) for i, x in enumerate(own)}
+
+
+def test_similar_documents_match_all_pairs(spark, docs):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(docs).collect()}
-    assert found == {i: (len(x), label[i]) for i, x in enumerate(own)}
+    assert found == groups_of_all_pairs(TEXTS)
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_similar_documents_meet_when_a_passage_is_spread_over_tasks(spark, monkeypatch):
+    """Long texts hold a passage that a dozen short ones hardly add to, and its sets take several tasks."""
+    passage = prose(4, 12)
+    texts = [prose(100 + i, 120) + " " + passage for i in range(30)] + [f"{passage} ending{i}" for i in range(12)]
+    monkeypatch.setattr(jaccard_join, "SALTED", 20)
+    settings = {"spark.sql.shuffle.partitions": "61", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(docs).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found == groups_of_all_pairs(texts)
+
+
 def test_prefix_tree_counts_overlaps_exactly():
     pick = random.Random(5)
     members = [np.array(sorted(pick.sample(range(60), pick.randrange(1, 50))), np.uint64) for _ in range(200)]
