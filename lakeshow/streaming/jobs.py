@@ -134,16 +134,28 @@ def parsed_winners(winners: DataFrame) -> DataFrame:
 
 
 # -- watermark and late data --------------------------------------------------------------
-def late_episode_counts_query(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
-                              lateness: str = "30 days", window: str = "7 days") -> StreamingQuery:
-    """Episodes per air-date week, with a watermark on the air date: rows whose air date is
-    older than the watermark (latest air date seen minus ``lateness``) are dropped as late.
-    Windows are emitted once the watermark passes them (append mode)."""
-    dated = stream.select(lenient_date("airdate").cast("timestamp").alias("air_ts"), "id").where(
+def late_episode_counts_query(stream: DataFrame, lake: Lakehouse, checkpoint_dir: str, lateness: str = "30 days",
+                              window: str = "7 days", table: str = "stream_air_weeks") -> StreamingQuery:
+    """Running episode counts per landing day and air-date week, upserted after every micro-batch.
+
+    The watermark is on the landing time: rows whose landing day ended more than ``lateness``
+    before the latest landing seen are dropped as late, however old or new their air date is,
+    and the state of such days is released. Every count is in the table as soon as its batch
+    ends, so no week waits for later input."""
+    dated = stream.select("landed_at", lenient_date("airdate").cast("timestamp").alias("air_ts"), "id").where(
         F.col("air_ts").isNotNull())
-    agg = (dated.withWatermark("air_ts", lateness).groupBy(F.window("air_ts", window))
-           .agg(F.count(F.lit(1)).alias("episodes"), F.approx_count_distinct("id").alias("approx_ids")))
-    out = agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                     "episodes", "approx_ids")
-    return (out.writeStream.format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
-            .outputMode("append").trigger(availableNow=True).start())
+    aired = dated.select("landed_at", F.window("air_ts", window).alias("aired"), "id")
+    agg = (aired.withWatermark("landed_at", lateness).groupBy(F.window("landed_at", "1 day").alias("landed"), "aired")
+           .agg(F.count(F.lit(1)).alias("episodes"), F.hll_sketch_agg("id").alias("ids")))
+    out = agg.select(F.col("landed.start").alias("landed_day"), F.col("aired.start").alias("window_start"),
+                     F.col("aired.end").alias("window_end"), "episodes", "ids")
+    return (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(_to_keyed_table(lake, "silver", table, ["landed_day", "window_start"]))
+            .trigger(availableNow=True).start())
+
+
+def late_episode_counts(per_landing_day: DataFrame) -> DataFrame:
+    """Per air-date week: episode rows and about how many distinct episodes they are."""
+    return per_landing_day.groupBy("window_start", "window_end").agg(
+        F.sum("episodes").cast("bigint").alias("episodes"),
+        F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("approx_ids"))
