@@ -76,33 +76,47 @@ def build_predict_episode_rating(spark: SparkSession, data_dir: str, lake: Lakeh
     return preds
 
 
-def show_ending_risk(shows: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def show_ending_risk(shows: DataFrame, as_of: dt.date | None = None, episodes: DataFrame | None = None) -> DataFrame:
     """Chance that each running show ends within a year, from a life table of show ages.
 
     Every show with a full premiere date is at risk for each whole year of age it has lived
     (ended shows up to their end, others up to ``as_of``); the hazard at age a is the share of
     shows at risk at age a that ended during it. A running show's risk is the hazard at its
-    current age (the oldest age with data for older shows)."""
+    current age (the oldest age with data for older shows, 0 before the premiere). Without a full
+    premiere date its age counts from its first episode in ``episodes``; without that either, the
+    age is NULL and the risk is the share of all years at risk in which a show ended."""
     cur = current_shows(shows, ["name", "status", "premiered", "ended", "landed_at"])
     d = cur.select("id", "name", "status", iso_date("premiered").alias("p"), iso_date("ended").alias("e"),
-                   F.to_date("landed_at").alias("seen")).where(F.col("p").isNotNull())
+                   F.to_date("landed_at").alias("seen"))
     # Without an explicit date, a show's age runs to the day its current version was landed.
     as_of_col = F.lit(as_of) if as_of else F.col("seen")
     ended = (F.col("status") == "Ended") & F.col("e").isNotNull()
     end_or_now = F.when(ended, F.col("e")).otherwise(as_of_col)
-    aged = d.select("id", "name", "status", ended.alias("ended"),
-                    F.floor(F.months_between(end_or_now, "p") / 12).cast("int").alias("age")).where(F.col("age") >= 0)
+
+    def years(since):
+        return F.floor(F.months_between(end_or_now, since) / 12).cast("int")
+    aged = d.select(ended.alias("ended"), years("p").alias("age")).where(F.col("age") >= 0)
     exposure = aged.select("ended", "age", F.explode(F.sequence(F.lit(0), "age")).alias("a"))
     table = exposure.groupBy("a").agg(
         F.count(F.lit(1)).alias("at_risk"),
         F.count(F.when(F.col("ended") & (F.col("a") == F.col("age")), 1)).alias("ends"))
     hazard = table.select("a", "at_risk", (F.col("ends") / F.col("at_risk")).alias("hazard"))
-    running = aged.where(F.col("status") == "Running")
+    overall = aged.agg((F.count_if("ended") / F.sum(F.col("age") + 1)).alias("any_hazard"), F.count(F.lit(1)).alias("any_at_risk"))
+    running = d.where(F.col("status") == "Running")
+    if episodes is None:
+        running = running.withColumn("first", F.lit(None).cast("date"))
+    else:
+        first = silver_episodes(episodes).groupBy(F.col("show_id").alias("id")).agg(F.min(iso_date("airdate")).alias("first"))
+        running = running.join(first, "id", "left")
+    age = years(F.coalesce("p", "first"))
+    running = running.select("id", "name", F.when(age < 0, 0).otherwise(age).alias("age"))
     top = hazard.agg(F.max("a")).scalar()
-    return running.withColumn("a", F.least("age", top)).join(hazard, "a", "left").select(
+    at_age = running.withColumn("a", F.when(F.col("age").isNotNull(), F.least("age", top))).join(hazard, "a", "left")
+    return at_age.crossJoin(F.broadcast(overall)).select(
         F.col("id").alias("show_id"), "name", F.col("age").alias("age_years"),
-        F.coalesce("hazard", F.lit(0.0)).alias("ending_risk"), F.coalesce("at_risk", F.lit(0)).alias("shows_at_risk"))
+        F.coalesce("hazard", "any_hazard", F.lit(0.0)).alias("ending_risk"),
+        F.coalesce("at_risk", "any_at_risk").alias("shows_at_risk"))
 
 
 def build_show_ending_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return show_ending_risk(read_raw(spark, data_dir, SHOWS))
+    return show_ending_risk(read_raw(spark, data_dir, SHOWS), episodes=read_raw(spark, data_dir, EPISODES))

@@ -1,7 +1,9 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from lakeshow.plans.modeling import rating_model, show_ending_risk
-from lakeshow.plans.silver import silver_episodes
+from lakeshow.plans.modeling import build_show_ending_risk, rating_model, show_ending_risk
+from lakeshow.plans.silver import current_shows, silver_episodes
 from lakeshow.sources.landed import EPISODES, SHOWS, read_raw
 from tests.conftest import data_dir
 
@@ -20,3 +22,22 @@ def test_ending_risk_is_a_probability_per_running_show(spark):
     rows = show_ending_risk(read_raw(spark, data_dir("sf0.01"), SHOWS)).collect()
     assert rows and all(0.0 <= r.ending_risk <= 1.0 for r in rows)
     assert len({r.show_id for r in rows}) == len(rows)
+
+
+def test_every_running_show_has_an_ending_risk(spark):
+    for folder in ("sf0.01", "odd"):
+        shows = current_shows(read_raw(spark, data_dir(folder), SHOWS), ["status"]).where("status = 'Running'")
+        found = build_show_ending_risk(spark, data_dir(folder)).collect()
+        assert sorted(r.show_id for r in found) == sorted(r.id for r in shows.collect())
+
+
+def test_ending_risk_falls_back_to_first_episode_and_then_to_all_ages(spark):
+    seen = dt.datetime(2025, 1, 1)
+    rows = [(1, "Ended", "2020-01-01", "2020-06-01"), (2, "Ended", "2020-01-01", "2022-06-01"), (3, "Running", "2022-06-01", None),
+            (4, "Running", "2022", None), (5, "Running", None, None), (6, "Running", "2025-03-01", None)]
+    shows = spark.createDataFrame([(i, f"show {i}", status, p, e, 1, seen) for i, status, p, e in rows],
+                                  "id long, name string, status string, premiered string, ended string, updated long, landed_at timestamp")
+    raw = read_raw(spark, data_dir("sf0.01"), EPISODES)
+    first = raw.limit(1).withColumns({"airdate": F.lit("2024-02-01"), "source_file": F.lit("raw/episodes/show_4_episodes.json")})
+    found = {r.show_id: (r.age_years, round(r.ending_risk, 3), r.shows_at_risk) for r in show_ending_risk(shows, episodes=first).collect()}
+    assert found == {3: (2, 0.5, 2), 4: (0, 0.333, 3), 5: (None, 0.286, 3), 6: (0, 0.333, 3)}
