@@ -1,12 +1,13 @@
 """Secrets in texts: known forms by pattern, others by a battery of randomness tests.
 
 Known forms are values assigned to a telling name, access key ids and long hexadecimal
-strings. Any other long string that holds letters and digits is tested. Its encoding is
+strings. Any other long string that holds a letter is tested. Its encoding is
 inferred from its characters; then three tests look at it: chi-squared for the uniform use of
 that alphabet, runs of upper case, lower case and digits, and serial correlation of
 neighbouring characters. A string must look random to them and unlike written words. Long
 strings give stronger evidence than short ones, so the false-discovery rate is controlled
-within each class of length over the whole corpus.
+within each class of length over the whole corpus. Random letters of a single case are too close
+to written words for these tests and are not found.
 
 Everything is a column expression; positions count characters from 0, ends exclusive.
 """
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
-#: A whole string of 20 characters or more with a digit and a letter.
-STRING = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+#: A whole string of 20 characters or more with a letter.
+STRING = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 
 KINDS = ("assign", "access", "hex", "random")
 DIGITS, UPPER, LOWER, MORE = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "+/_-"

@@ -233,6 +233,15 @@ def test_secrets_and_redaction(spark):
     assert [r.clean for r in found] == ["my [assign] ok", texts[1], "k [random] z \x01", "[access] [hex]", None, ""]
 
 
+def test_random_letters_are_secrets_and_long_words_are_not(spark):
+    # Made up for the test: not a real credential.
+    key = "gUuKIgZLTaEjpXycHfKgQylbvhbhRESsLtZfcXKG"
+    texts = [f"k {key} z", "getElementsByClassNameAndId", "internationalization-and-localization", "usr/share/applications/default"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.find_secrets(rows).orderBy("doc_id").collect()
+    assert [[(secrets.KINDS[k], a, b) for a, k, b in r.secrets] for r in found] == [[("random", 2, 42)], [], [], []]
+
+
 def test_quality_on_held_out_documents(spark):
     good = [(i, prose(i, 60), 1) for i in range(400)]
     bad = [(i, "BUY NOW!!! " * 30 + prose(i, 5), 0) for i in range(400, 500)]
