@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from lakeshow.operators.schema import align_to_table
 
 LAYERS = ("bronze", "silver", "gold")
-VERSION = "lakeshow.version"  # view property that names the current version's table
+VERSION = "lakeshow.version"  # view property that names the current version
+ID_LENGTH = 16  # hex digits that end the name of a version's table and of its folder
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -76,9 +77,11 @@ class Lakehouse:
         return self.spark.table(_quote(self.name(layer, table)))
 
     def version(self, layer: str, table: str) -> str:
-        """Name of the table that holds the current version."""
-        view = _quote(self.name(layer, table))
-        return self.spark.sql(f"SHOW TBLPROPERTIES {view} ('{VERSION}')").first()["value"]
+        """Name of the table that holds the current version. The view stores its id alone: Spark
+        hides property values that contain words such as url or token, as a table's name may."""
+        name = self.name(layer, table)
+        value = self.spark.sql(f"SHOW TBLPROPERTIES {_quote(name)} ('{VERSION}')").first()["value"]
+        return f"{name}_{value[-ID_LENGTH:]}"
 
     def partition_columns(self, layer: str, table: str) -> list[str]:
         cols = self.spark.catalog.listColumns(self.version(layer, table))
@@ -86,7 +89,7 @@ class Lakehouse:
 
     def new_path(self, layer: str, table: str) -> str:
         """A folder of the table that no version uses yet."""
-        return f"{self.root}/{self.namespace(layer)}.db/{table}/v-{uuid.uuid4().hex[:16]}"
+        return f"{self.root}/{self.namespace(layer)}.db/{table}/v-{uuid.uuid4().hex[:ID_LENGTH]}"
 
     # -- writes --------------------------------------------------------------------------
     def write(
@@ -155,7 +158,7 @@ class Lakehouse:
         self._publish(name, version)
 
     def _publish(self, name: str, version: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} TBLPROPERTIES ('{VERSION}' = '{version}') "
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} TBLPROPERTIES ('{VERSION}' = '{version[-ID_LENGTH:]}') "
                        f"AS SELECT * FROM {_quote(version)}")
 
     def rewrite(

@@ -79,3 +79,14 @@ def test_append_with_new_columns_shows_them(spark):
     lake.write(spark.range(1), "silver", "t")
     lake.write(spark.range(1, 2).withColumn("v", F.lit(7)), "silver", "t", mode="append", policy="merge")
     assert rows(lake.table("silver", "t").orderBy("id").select("id", F.coalesce("v", F.lit(0)))) == [(0, 0), (1, 7)]
+
+
+@pytest.mark.parametrize("table", ["hourly_ids", "url_list", "token_counts", "secret_x", "password_resets"])
+def test_tables_whose_names_spark_would_hide(spark, table):
+    lake = Lakehouse(spark, prefix="hidden_")
+    lake.write(spark.range(2), "silver", table)
+    lake.write(spark.range(2, 3), "silver", table, mode="append")
+    assert rows(lake.table("silver", table)) == [(0,), (1,), (2,)]
+    upsert(lake, "silver", f"{table}_keyed", spark.range(4), ["id"], buckets=2)
+    upsert(lake, "silver", f"{table}_keyed", spark.range(3, 6), ["id"], buckets=2)
+    assert rows(lake.table("silver", f"{table}_keyed").select("id")) == [(i,) for i in range(6)]
