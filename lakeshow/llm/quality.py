@@ -19,6 +19,7 @@ from lakeshow.llm.shingles import mix, slices, text_bytes, word_hashes
 
 SAMPLE = 20_000  # trusted and unlabelled texts each that a model learns from
 ACCEPTED = 0.3
+AT_ONCE = 1 << 20  # bytes of text that become features at once
 STATISTICS = 8
 
 
@@ -26,15 +27,18 @@ def text_features(column: pa.Array) -> Iterator[np.ndarray]:
     """One row of features per text, in blocks: the share of each byte value (square roots) and
     statistics of its words and lines. Null counts as empty."""
     data, offsets = text_bytes(column)
-    for first, last in slices(offsets):
+    for first, last in slices(offsets, AT_ONCE):
         own, rows = offsets[first:last + 1], last - first
         hashes, start, end, before = word_hashes(data, own)
         size, words = np.diff(own), np.diff(before)
-        row = np.repeat(np.arange(rows), size)
-        counts = np.bincount(row * 256 + data[own[0]:own[-1]], minlength=rows * 256).reshape(rows, 256)
-        of = np.repeat(np.arange(rows), words)
+        counts = np.zeros(rows * 256)
+        for at in range(int(own[0]), int(own[-1]), AT_ONCE):  # more than one stretch only within a long text
+            row = np.repeat(np.arange(rows) * 256, np.diff(np.clip(own, at, at + AT_ONCE)))
+            counts += np.bincount(row + data[at:min(at + AT_ONCE, int(own[-1]))], minlength=len(counts))
+        counts = counts.reshape(rows, 256)
+        of = np.repeat(np.arange(rows, dtype=np.int32), words)
         share = lambda flags, by=of: np.bincount(by, flags, rows) / np.maximum(1, words)
-        again = np.zeros(len(hashes))
+        again = np.zeros(len(hashes), np.int8)
         again[1:] = (hashes[1:] == hashes[:-1]) & (of[1:] == of[:-1])
         distinct = np.zeros(rows)
         if len(hashes):
@@ -86,20 +90,34 @@ def held_out(id_col: str) -> F.Column:
 
 
 def _features(texts: DataFrame, most: int) -> np.ndarray:
-    """Features of at most ``most`` texts, picked by the hash of their id."""
+    """Features of at most ``most`` texts, picked by the hash of their id. Texts become features where
+    they lie; only those are gathered."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_features(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in block], pa.binary())], ["features"])
+            features = [x.tobytes() for block in text_features(batch.column(1)) for x in block]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(features, pa.binary())], ["id", "features"])
 
-    rows = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("text").mapInArrow(run, "features binary").toArrow().column(0).to_pylist()
+    found = texts.select(F.col("doc_id").cast("string"), "text").mapInArrow(run, "id string, features binary")
+    rows = found.orderBy(F.xxhash64("id"), "id").limit(most).select("features").toArrow().column(0).to_pylist()
     return np.frombuffer(b"".join(rows), np.float32).reshape(-1, 256 + STATISTICS)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> PositiveUnlabelled | None:
+class SamePrior:
+    """Scores every text with the share of good documents, where none is known to learn from."""
+
+    def __init__(self, prior: float):
+        self.prior = prior
+
+    def score(self, features: np.ndarray) -> np.ndarray:
+        return np.full(len(features), self.prior)
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> PositiveUnlabelled | SamePrior:
     """A model from documents labelled good (``quality`` 1) and any others, held-out ids apart.
-    The class prior is the share of good ones among the labels. None without a good document."""
+    The class prior is the share of good ones among the labels; without a good document it is every
+    text's score, 0 if there are labels and 1, so that nothing is dropped, if there are none.
+    Repeated rows count as often as they come; null texts count as empty, long ones whole."""
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where(~held_out("doc_id"))
     prior, rows = known.agg(F.avg("quality"), F.count(F.lit(1))).first()
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & ~held_out("doc_id"))
@@ -107,17 +125,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Pos
     picked = known.where("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("doc_id")
     good = _features(texts.join(F.broadcast(picked), "doc_id", "left_semi"), sample)
     if not len(good):
-        return None
+        return SamePrior(prior if rows else 1.0)
     ids = texts.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(sample)
     unlabelled = _features(texts.join(F.broadcast(ids), "doc_id", "left_semi"), sample)
     return PositiveUnlabelled(min(max(prior, 1 / rows), 1 - 1 / (rows + 1))).fit(good, unlabelled)
 
 
-def score_quality(docs: DataFrame, model: PositiveUnlabelled | None, name: str = "score") -> DataFrame:
+def score_quality(docs: DataFrame, model: PositiveUnlabelled | SamePrior, name: str = "score") -> DataFrame:
     """``docs`` with a score from 0 to 1 as column ``name``, which replaces one of that name. Null and
-    empty texts have one too; without a model every document scores 1."""
-    if model is None:
-        return docs.withColumn(name, F.lit(1.0))
+    empty texts have one too."""
     docs = docs.drop(name)
     names, at = docs.columns, docs.columns.index("text")
 

@@ -38,16 +38,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-class _Powers:
-    """Powers of the base and of its inverse, grown to the longest stretch of text met."""
-
-    up = down = np.ones(1, np.uint64)
-
-    @classmethod
-    def of(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            cls.up, cls.down = _powers(_BASE, n), _powers(_INVERSE, n)
-        return cls.up, cls.down
+STRETCH = 1 << 18  # bytes hashed at once, whatever the length of a text
+_UP, _DOWN = _powers(_BASE, STRETCH + 1), _powers(_INVERSE, STRETCH + 1)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,21 +66,38 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     data = data[base:int(offsets[-1])]
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
     rows = (offsets - base)[:-1]
     rows = rows[(rows > 0) & (rows < len(data))]
-    turns = np.empty(len(data) + 1, bool)
-    turns[0], turns[-1] = inside[0], inside[-1]
-    np.not_equal(inside[1:], inside[:-1], out=turns[1:-1])
-    glued = np.unique(rows[inside[rows] & inside[rows - 1]])  # a row begins right behind a word
-    edges = np.flatnonzero(turns)
+    edges = []
+    for at in range(0, len(data), STRETCH):
+        inside = ~_SPACE[data[max(0, at - 1):at + STRETCH]]
+        edges.append(np.flatnonzero(inside[1:] != inside[:-1]) + max(1, at))
+    edges = [np.zeros(int(not _SPACE[data[0]]), np.int64), *edges, np.full(int(not _SPACE[data[-1]]), len(data))]
+    glued = np.unique(rows[~_SPACE[data[rows]] & ~_SPACE[data[rows - 1]]])  # a row begins right behind a word
+    edges = np.concatenate(edges)
     if len(glued):
         edges = np.sort(np.concatenate([edges, glued, glued]))
     start, end = edges[::2], edges[1::2]
-    up, down = _Powers.of(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_WEIGHT[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start]), start + base, end + base, np.searchsorted(start, offsets - base)
+    return mix(_sums(data, start, end)), start + base, end + base, np.searchsorted(start, offsets - base)
+
+
+def _sums(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The weighted sum of the bytes of each word, from prefix sums over one stretch at a time; a
+    word that reaches over several stretches is put together from its parts."""
+    out = np.zeros(len(start), np.uint64)
+    for at in range(0, len(data), STRETCH):
+        part = data[at:at + STRETCH]
+        first, last = np.searchsorted(end, at, "right"), np.searchsorted(start, at + len(part))
+        if first == last:
+            continue
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_WEIGHT[part] * _UP[:len(part)], out=sums[1:])
+        a, b = np.maximum(start[first:last] - at, 0), np.minimum(end[first:last] - at, len(part))
+        found = (sums[b] - sums[a]) * _DOWN[a]
+        if start[first] < at:
+            found[:1] *= np.uint64(pow(_BASE, int(at - start[first]), 2**64))
+        out[first:last] += found
+    return out
 
 
 def shingle_rows(column: pa.Array, words: int = 5) -> Iterator[np.ndarray]:

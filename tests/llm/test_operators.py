@@ -250,7 +250,9 @@ def test_quality_on_held_out_documents(spark):
     out = quality.score_quality(rows, model).withColumn("held_out", quality.held_out("doc_id")).collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) and 0 <= r.score <= 1 for r in out)
     assert np.mean([(r.score >= quality.ACCEPTED) == r.quality for r in out if r.held_out and r.quality is not None]) > 0.95
-    assert quality.fit_quality(rows, rows.limit(0)) is None
+    # Without a good document the share of good labels is every score; without labels nothing is dropped.
+    for labels, score in ((rows.limit(0), 1.0), (rows.where("quality = 0"), 0.0)):
+        assert {r.score for r in quality.score_quality(rows, quality.fit_quality(rows, labels)).collect()} == {score}
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
