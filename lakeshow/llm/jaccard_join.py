@@ -214,17 +214,43 @@ def _near_sketches(percent: int):
     return run
 
 
+class Forest:
+    """Groups of nodes joined so far; only links between different groups are worth keeping."""
+
+    def __init__(self):
+        self.parent: dict[int, int] = {}
+
+    def root(self, node: int) -> int:
+        parent = self.parent
+        while (up := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[up]
+        return node
+
+    def join(self, a: int, b: int) -> bool:
+        """Whether ``a`` and ``b`` were apart; they are together now."""
+        a, b = self.root(a), self.root(b)
+        self.parent[a] = b
+        return a != b
+
+
 def _verify(percent: int):
-    """Links among candidate pairs, whose rows come in runs of one leader."""
+    """Links among candidate pairs, whose rows come in runs of one leader. Of the links in one task
+    only as many are kept as hold its groups together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest = Forest()
         for batch in batches:
             a, b = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             keep = np.zeros(len(a), bool)
             for start, count in zip(*_runs(a)):
+                # Members already in the leader's group have nothing to add.
+                open_ = [i for i in range(start, start + count) if forest.root(int(a[i])) != forest.root(int(b[i]))]
+                if not open_:
+                    continue
                 leader = np.frombuffer(batch.column(2)[int(start)].as_buffer(), np.uint64)
-                members = [np.frombuffer(batch.column(3)[int(i)].as_buffer(), np.uint64) for i in range(start, start + count)]
-                keep[start:start + count] = tree_overlaps(leader, members, percent)
+                members = [np.frombuffer(batch.column(3)[i].as_buffer(), np.uint64) for i in open_]
+                for i, linked in zip(open_, tree_overlaps(leader, members, percent)):
+                    keep[i] = linked and forest.join(int(a[i]), int(b[i]))
             yield pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], ["a", "b"])
 
     return run
@@ -285,8 +311,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         near = pairs.select("a", "b", F.expr("n_a + n_b"), "sketch_a", "sketch_b").mapInArrow(_near_sketches(percent), "a long, b long")
         near = save(near, "near")
         elements_of = _sets(texts, near.select(F.explode(F.array("a", "b")).alias("k")).distinct(), summary, words, frequent, rank)
-        rows = near.join(elements_of.select(F.col("k").alias("b"), F.col("elements").alias("member")), "b").join(elements_of.select(F.col("k").alias("a"), F.col("elements").alias("leader")), "a")
-        return save(rows.select("a", "b", "leader", "member").mapInArrow(_verify(percent), "a long, b long"), "links")
+        # All pairs of one member meet in one task, sorted by leader: there most links of a member are spared.
+        rows = near.join(elements_of.select(F.col("k").alias("a"), F.col("elements").alias("leader")), "a")
+        rows = rows.join(elements_of.select(F.col("k").alias("b"), F.col("elements").alias("member")).hint("merge"), "b")
+        rows = rows.select("a", "b", "leader", "member").sortWithinPartitions("a")
+        return save(rows.mapInArrow(_verify(percent), "a long, b long"), "links")
 
     found = links(pairs)
     label = components(found)

@@ -84,6 +84,15 @@ def test_similar_documents_meet_when_a_passage_is_spread_over_tasks(spark, monke
     assert found == groups_of_all_pairs(texts)
 
 
+def test_a_large_group_of_barely_similar_texts_stays_one_group(spark):
+    """Many texts around one passage, each with words of its own, next to others that only share it."""
+    passage = prose(6, 150)
+    texts = [passage + " " + prose(500 + i, 12 + i % 9) for i in range(150)] + [passage + " " + prose(900 + i, 160) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(docs).collect()}
+    assert found == groups_of_all_pairs(texts)
+
+
 def test_prefix_tree_counts_overlaps_exactly():
     pick = random.Random(5)
     members = [np.array(sorted(pick.sample(range(60), pick.randrange(1, 50))), np.uint64) for _ in range(200)]
