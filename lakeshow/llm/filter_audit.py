@@ -1,8 +1,8 @@
 """How quality filters interact: what each of five removes in every order in which they can be applied.
 
 Word counts come from a sparse document-term matrix. Texts are counted block by block, each block with
-a dictionary of its own. The words of all blocks get numbers in one global dictionary, by a join that
-moves each word once per block, not once per occurrence. Every block is then a shard of the matrix in
+a dictionary of its own. The words of all blocks get numbers in one global dictionary, for which each
+word moves once per block, not once per occurrence. Every block is then a shard of the matrix in
 compressed sparse rows: for each row its global word numbers and their counts. A row's sum is its
 number of words, its nonzero entries are its distinct words. A long text takes several rows in
 different shards; only for these are word numbers compared across shards.
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshow.llm.scratch import save
@@ -31,6 +31,7 @@ DISTINCT = 50  # B: a smaller percentage of distinct words
 CAPITALS = 3  # C: a larger percentage of the letters A-Z among all characters
 SYMBOLS = "#$%&*|"  # D: any of these; E: the text of an earlier document
 SHARD = 1 << 22  # bytes of text in one shard; longer texts are cut between words
+TERMS = 1 << 22  # more than the words of a shard
 
 # Bytes that begin a character, with capitals and symbols apart, and those that go on with one.
 _KINDS = np.zeros(256, np.uint8)
@@ -71,7 +72,7 @@ def sparse_rows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
+    number = TaskContext.get().partitionId() << 20
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
         pieces = []
@@ -109,9 +110,10 @@ def _row_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def text_counts(texts: DataFrame) -> DataFrame:
     """``about`` and how many characters, capitals A-Z, symbols, words and distinct words each of ``texts`` (about, text) has."""
     shards = save(texts.select("about", "text").mapInArrow(_shards, SHARDS), "shards")
-    met = shards.select("shard", F.posexplode("words").alias("term", "word"))
-    dictionary = save(met.select("word").distinct().select("word", F.monotonically_increasing_id().alias("number")), "dictionary")
-    columns = met.join(dictionary, "word").groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("term", "number"))).alias("columns"))
+    # A word's global number is that of its first entry in any shard's dictionary.
+    entries = shards.select("shard", F.posexplode("words").alias("term", "word")).withColumn("entry", F.col("shard") * TERMS + F.col("term"))
+    numbered = entries.select("shard", "term", F.min("entry").over(Window.partitionBy("word")).alias("number"))
+    columns = numbered.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("term", "number"))).alias("columns"))
     matrix = shards.join(columns, "shard", "left").select("rows", "starts", "terms", "counts", F.col("columns.number").alias("columns"))
     sums = matrix.mapInArrow(_row_sums, f"about struct<{ABOUT}>, chars long, capitals long, symbols long, n_words long, n_distinct long, numbers array<long>")
     sums = save(sums, "sums")
