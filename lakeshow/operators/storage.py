@@ -3,8 +3,8 @@
 Every overwrite writes and registers a table of its own, the new version, and only then replaces
 the view that carries the public name. Readers see the old rows or the new ones, and a stop at any
 point leaves the old version in place. Appends go through ``insertInto`` on the current version.
-Old versions are kept (they are what earlier readers still see); removing them is an operator's
-retention decision.
+Old versions are kept, as they are what earlier readers still see, until :meth:`Lakehouse.expire_versions`
+removes those replaced long ago.
 
 The table root defaults to the session's ``spark.sql.warehouse.dir``; scratch space for
 checkpoints and landing areas comes from ``spark.checkpoint.dir``. Both are cluster settings,
@@ -13,8 +13,11 @@ read from the session, never hard-coded.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,6 +26,7 @@ from lakeshow.operators.schema import align_to_table
 
 LAYERS = ("bronze", "silver", "gold")
 VERSION = "lakeshow.version"  # view property that names the current version
+WRITTEN, REPLACED = "lakeshow.written_at", "lakeshow.replaced_at"  # properties of versions
 ID_LENGTH = 16  # hex digits that end the name of a version's table and of its folder
 
 
@@ -46,14 +50,39 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+class Version(NamedTuple):
+    """A version of a table: when it was written, when another one replaced it (None for the current one),
+    whether its storage was freed, and where it lies or lay."""
+
+    name: str
+    written_at: dt.datetime | None
+    replaced_at: dt.datetime | None
+    removed: bool
+    folder: str
+
+
+class _Made:
+    """Folders that this run wrote, the only ones it may delete: where each version and each of its replaced
+    buckets lies, and since when replaced buckets are unused."""
+
+    folder: dict[str, str] = {}
+    unused: dict[str, dt.datetime] = {}
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
 class Lakehouse:
     """Bronze, silver and gold namespaces in the session catalog, stored as Parquet.
 
-    ``prefix`` lets several deployments share one catalog (``dev_bronze.x``, ...).
+    ``prefix`` lets several deployments share one catalog (``dev_bronze.x``, ...). ``clock`` tells the time at
+    which versions are written and replaced.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = "", clock: Callable[[], dt.datetime] = _now):
         self.spark = spark
+        self.clock = clock
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.prefix = prefix
 
@@ -79,10 +108,55 @@ class Lakehouse:
     def version(self, layer: str, table: str) -> str:
         """Name of the table that holds the current version. The view stores its id alone: Spark
         hides property values that contain words such as url or token, as a table's name may."""
-        name = self.name(layer, table)
+        return self._current(self.name(layer, table))
+
+    def _current(self, name: str) -> str:
         value = self.spark.sql(f"SHOW TBLPROPERTIES {_quote(name)} ('{VERSION}')").first()["value"]
         return f"{name}_{value[-ID_LENGTH:]}"
 
+    def versions(self, layer: str, table: str) -> list[Version]:
+        """All versions of a table that the catalog knows, oldest first. One that was never published or
+        whose replacement wasn't noted, because a run stopped, counts as replaced from now on."""
+        name, current, found = self.name(layer, table), self.version(layer, table), []
+        for row in self.spark.sql(f"SHOW TABLES IN `{self.namespace(layer)}` LIKE '{table}_*'").collect():
+            if not re.fullmatch(re.escape(table.lower()) + f"_[0-9a-f]{{{ID_LENGTH}}}", row["tableName"]):
+                continue
+            version = f"{name}_{row['tableName'][-ID_LENGTH:]}"
+            about = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {_quote(version)}").collect()}
+            written, replaced = (dt.datetime.fromisoformat(about[k]) if k in about else None for k in (WRITTEN, REPLACED))
+            if version == current:
+                replaced = None
+            elif replaced is None:
+                replaced = self._mark_replaced(version)
+            folder = f"{self.root}/{self.namespace(layer)}.db/{table}/v-{version[-ID_LENGTH:]}"
+            found.append(Version(version, written, replaced, False, folder))
+        return sorted(found, key=lambda v: (v.written_at is not None, v.written_at))
+
+    def _mark_replaced(self, version: str) -> dt.datetime:
+        at = self.clock()
+        self.spark.sql(f"ALTER TABLE {_quote(version)} SET TBLPROPERTIES ('{REPLACED}' = '{at.isoformat()}')")
+        return at
+
+    def expire_versions(self, layer: str, table: str, retention: dt.timedelta) -> list[Version]:
+        """Free the storage of versions replaced longer ago than ``retention``, and of buckets that merges
+        replaced as long ago, and return all versions, the removed ones included.
+
+        The current version always stays. Only what this run wrote is deleted. Expired versions of other runs
+        keep their rows; they come back as not removed, with the folder that holds them."""
+        now, out = self.clock(), []
+        for version in self.versions(layer, table):
+            if version.replaced_at is not None and now - version.replaced_at > retention and version.name in _Made.folder:
+                self.spark.sql(f"DROP TABLE IF EXISTS {_quote(version.name)}")
+                for part in [k for k in _Made.folder if k == version.name or k.startswith(f"{version.name}/")]:
+                    remove_own_dir(self.spark, _Made.folder.pop(part))
+                version = version._replace(removed=True)
+            out.append(version)
+        own = f"{self.root}/{self.namespace(layer)}.db/{table}/"
+        for folder in [f for f, since in _Made.unused.items() if f.startswith(own) and now - since > retention]:
+            remove_own_dir(self.spark, folder)
+            del _Made.unused[folder]
+        return out
+
     def partition_columns(self, layer: str, table: str) -> list[str]:
         cols = self.spark.catalog.listColumns(self.version(layer, table))
         return [c.name for c in cols if c.isPartition]
@@ -146,16 +220,21 @@ class Lakehouse:
     def _point_to(self, name: str, schema: StructType, partition_by: list[str], path: str) -> None:
         """Register the complete data at ``path`` as a new version, partitions included, and then
         make it the one that ``name`` shows."""
-        version = f"{name}_{path.rsplit('-', 1)[1]}"
+        version = f"{name}_{path[-ID_LENGTH:]}"
+        before = self._current(name) if self.spark.catalog.tableExists(name) else None
         fields = [f for f in schema.fields if f.name not in partition_by] + [
             schema[c] for c in partition_by
         ]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {_quote(version)} ({ddl}) USING parquet{parts} LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {_quote(version)} ({ddl}) USING parquet{parts} LOCATION '{path}' "
+                       f"TBLPROPERTIES ('{WRITTEN}' = '{self.clock().isoformat()}')")
+        _Made.folder[version] = path
         if partition_by:
             self.spark.sql(f"ALTER TABLE {_quote(version)} RECOVER PARTITIONS")
         self._publish(name, version)
+        if before is not None:
+            self._mark_replaced(before)
 
     def _publish(self, name: str, version: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} TBLPROPERTIES ('{VERSION}' = '{version[-ID_LENGTH:]}') "
@@ -197,6 +276,12 @@ def replace_buckets(lake: Lakehouse, df: DataFrame, layer: str, table: str, buck
         partition = f"PARTITION (`{column}` = {bucket})"
         change = f"{partition} SET LOCATION" if f"{column}={bucket}" in known else f"ADD {partition} LOCATION"
         spark.sql(f"ALTER TABLE {_quote(version)} {change} '{folder}'")
+        # Readers may still be in the old folder; it can go once no reader needs it.
+        first = f"{_Made.folder[version]}/{column}={bucket}" if version in _Made.folder else None
+        old = _Made.folder.pop(f"{version}/{bucket}", first)
+        if old is not None and f"{column}={bucket}" in known:
+            _Made.unused[old] = lake.clock()
+        _Made.folder[f"{version}/{bucket}"] = folder
     spark.catalog.refreshTable(version)
     return lake.table(layer, table)
 

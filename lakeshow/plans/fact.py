@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshow.functions.columns import year_or_unknown
+from lakeshow.operators.layout import cluster_within_partitions, partition_files
 from lakeshow.operators.skew import DEFAULT_ROWS_PER_TASK, SALT, replicate_rows, salt_plan, salt_rows
-from lakeshow.operators.storage import Lakehouse
+from lakeshow.operators.storage import Lakehouse, replace_buckets
 from lakeshow.plans.silver import silver_cast, silver_episodes, silver_shows
 from lakeshow.sources.landed import CAST, EPISODES, SHOWS, read_raw, run_timestamp
 
@@ -78,15 +79,34 @@ def fact_from_raw(spark: SparkSession, data_dir: str, at=None, rows_per_task: in
     )
 
 
+def files_per_partition(lake: Lakehouse, layer: str, table: str, partition_cols: list[str]) -> DataFrame:
+    """Files that each partition of a table has now."""
+    rows = lake.spark.table(lake.version(layer, table)).select(*partition_cols, F.col("_metadata.file_path").alias("file"))
+    return rows.groupBy(*partition_cols).agg(F.count_distinct("file").alias("files_now"))
+
+
+def cluster_fact(lake: Lakehouse) -> DataFrame:
+    """Lay out every air year of the fact table so that each of its files covers a range of shows. A year gets as many
+    files as its rows fill and never more than it had. A year of one file is sorted by show as it is and stays;
+    each of the others shows its old files until its new ones are complete."""
+    parts = ["airdate_year"]
+    now = files_per_partition(lake, "silver", "fact_show_data", parts).where("files_now > 1")
+    years = [r[0] for r in now.select(*parts).collect()]  # a few hundred at most
+    if years:
+        rows = lake.table("silver", "fact_show_data").where(F.col("airdate_year").isin(years))
+        replace_buckets(lake, cluster_within_partitions(rows, parts, ["show_id", "season"], partition_files(rows, parts, now)), "silver", "fact_show_data", years)
+    return lake.table("silver", "fact_show_data").select(*FACT_COLUMNS)
+
+
 def write_fact(lake: Lakehouse, fact: DataFrame) -> DataFrame:
-    """Write the fact table partitioned by air year, rows sorted by show within each file.
+    """Write the fact table partitioned by air year and clustered by show within each year.
 
     A rebalance on the year (adaptive execution splits oversized years and merges small ones)
     avoids the sampling pass of a range partitioning, which would run the whole fan-out join
-    a second time; ``refresh.cluster_fact`` range-clusters the written table afterwards."""
+    a second time; years that come out in several files are then clustered from the written table."""
     laid_out = fact.hint("rebalance", "airdate_year").sortWithinPartitions("airdate_year", "show_id", "season")
     lake.write(laid_out, "silver", "fact_show_data", partition_by=["airdate_year"])
-    return lake.table("silver", "fact_show_data").select(*FACT_COLUMNS)
+    return cluster_fact(lake)
 
 
 def build_fact_show_data(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, at=None) -> DataFrame:

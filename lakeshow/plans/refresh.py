@@ -6,20 +6,19 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshow.functions.columns import key_from_path
-from lakeshow.operators.layout import (cluster_within_partitions, compact_cluster, table_checksum, target_files,
-                                       zorder)
+from lakeshow.operators.layout import compact_cluster, table_checksum, target_files, zorder
 from lakeshow.operators.storage import Lakehouse
 from lakeshow.operators.upsert import upsert
 from lakeshow.operators.versions import latest_per_key
 from lakeshow.plans import bronze, gold, silver
-from lakeshow.plans.fact import FACT_COLUMNS, fact_show_data, write_fact
+from lakeshow.plans.fact import cluster_fact, fact_show_data, write_fact
 from lakeshow.plans.silver import SILVER_EPISODES_COLUMNS
 from lakeshow.sources.landed import CAST, EPISODES, SHOWS, read_raw
 
@@ -35,16 +34,6 @@ WATERMARK_TABLE = ("silver", "_watermarks")
 
 
 # -- layout rewrites ---------------------------------------------------------------------------
-def cluster_fact(lake: Lakehouse, column: str = "show_id") -> DataFrame:
-    """Rewrite the fact table per air-year partition sorted by ``column``, compacted to a file
-    count sized to the data; the old version stays readable if the rewrite fails."""
-    current = lake.table("silver", "fact_show_data")
-    files = target_files(current)
-    lake.rewrite("silver", "fact_show_data",
-                 lambda df: cluster_within_partitions(df, ["airdate_year"], [column], files))
-    return lake.table("silver", "fact_show_data").select(*FACT_COLUMNS)
-
-
 def fact_rows_per_year(fact: DataFrame) -> DataFrame:
     """Fact rows, distinct shows and rows without cast per air year. Reading the partitioned
     table with a filter on airdate_year prunes to those partitions."""
@@ -55,11 +44,12 @@ def fact_rows_per_year(fact: DataFrame) -> DataFrame:
     )
 
 
-def optimize_gold(lake: Lakehouse, spark: SparkSession) -> DataFrame:
-    """Compact and cluster each gold table on its lookup columns, once, checking that the rows
+def optimize_gold(lake: Lakehouse, spark: SparkSession, tables: Sequence[str] = tuple(gold.GOLD_CLUSTERING)) -> DataFrame:
+    """Compact and cluster gold tables, all by default, on their lookup columns, once each, checking that the rows
     are unchanged (same count and row-hash sum before and after)."""
     out = []
-    for table, cols in gold.GOLD_CLUSTERING.items():
+    for table in tables:
+        cols = gold.GOLD_CLUSTERING[table]
         before = table_checksum(lake.table("gold", table)).first()
         files = target_files(lake.table("gold", table))
         layout = (lambda df, c=cols, n=files: zorder(df, c, n)) if len(cols) > 1 else (
@@ -100,6 +90,9 @@ def _write_layer(spark: SparkSession, data_dir: str, layer: str, lake: Lakehouse
     frames = _layer_frames(spark, data_dir, layer, lake, at)
     if layer == "gold":
         _write_all([lambda t=t, df=df: gold.write_gold(lake, t, df) for t, df in frames.items()])
+        split = [t for t in frames if len(lake.table("gold", t).inputFiles()) > 1]  # one file is clustered as written
+        if split:
+            optimize_gold(lake, spark, split)
         return
     _write_all([lambda t=t, df=df: lake.write(df, layer, t) for t, df in frames.items()])
     if layer == "silver":

@@ -1,8 +1,11 @@
 """Table replacement and in-place merges, stopped at each step: readers see old or new rows."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshow.operators import storage
 from lakeshow.operators.storage import Lakehouse, replace_buckets
 from lakeshow.operators.upsert import BUCKET, upsert
 from lakeshow.plans.refetch import _bucket, replace_cast_in_place
@@ -90,3 +93,43 @@ def test_tables_whose_names_spark_would_hide(spark, table):
     upsert(lake, "silver", f"{table}_keyed", spark.range(4), ["id"], buckets=2)
     upsert(lake, "silver", f"{table}_keyed", spark.range(3, 6), ["id"], buckets=2)
     assert rows(lake.table("silver", f"{table}_keyed").select("id")) == [(i,) for i in range(6)]
+
+
+def test_expired_versions_free_their_storage_and_kept_ones_stay_readable(spark, tmp_path):
+    day = [dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)]
+    lake = Lakehouse(spark, root=str(tmp_path), prefix="expire_", clock=lambda: day[0])
+    for i in range(5):
+        day[0] += dt.timedelta(days=3)
+        lake.write(spark.range(i + 1), "silver", "shows")
+        lake.write(spark.range(1), "silver", "shows_other")
+    folders = {f.name for f in (tmp_path / "expire_silver.db" / "shows").iterdir()}
+    found = lake.expire_versions("silver", "shows", dt.timedelta(days=6))
+    # Replaced 9, 6, 3 and 0 days ago; exactly the retention time is kept.
+    assert [v.removed for v in found] == [True, False, False, False, False] and len(folders) == 5
+    left = {f.name for f in (tmp_path / "expire_silver.db" / "shows").iterdir()}
+    assert left == {v.folder.rsplit("/", 1)[1] for v in found[1:]}
+    assert [spark.table(v.name).count() for v in found[1:]] == [2, 3, 4, 5]
+    assert lake.expire_versions("silver", "shows", dt.timedelta(days=6)) == found[1:]
+    day[0] += dt.timedelta(days=400)
+    assert [v.removed for v in lake.expire_versions("silver", "shows", dt.timedelta(days=6))] == [True, True, True, False]
+    assert lake.table("silver", "shows").count() == 5 and len(lake.versions("silver", "shows_other")) == 5
+
+
+def test_replaced_buckets_are_freed_and_versions_of_other_runs_stay(spark, tmp_path, monkeypatch):
+    day = [dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)]
+    lake = Lakehouse(spark, root=str(tmp_path), prefix="sweep_", clock=lambda: day[0])
+    upsert(lake, "silver", "t", spark.range(40), ["id"], buckets=4)
+    for _ in range(3):
+        upsert(lake, "silver", "t", spark.range(20, 60), ["id"], buckets=4)
+    files = lambda: sum(1 for f in (tmp_path / "sweep_silver.db").rglob("*.parquet"))
+    before, state = files(), rows(lake.table("silver", "t"))
+    lake.expire_versions("silver", "t", dt.timedelta(days=1))
+    assert files() == before
+    day[0] += dt.timedelta(days=2)
+    lake.expire_versions("silver", "t", dt.timedelta(days=1))
+    assert files() == len(lake.table("silver", "t").inputFiles()) < before and rows(lake.table("silver", "t")) == state
+    lake.write(spark.range(1), "silver", "t")
+    day[0] += dt.timedelta(days=2)
+    monkeypatch.setattr(storage._Made, "folder", {})
+    before = files()
+    assert [v.removed for v in lake.expire_versions("silver", "t", dt.timedelta(days=1))] == [False, False] and files() == before
