@@ -30,8 +30,8 @@ FEWEST_WORDS = 200  # A: fewer words
 DISTINCT = 50  # B: a smaller percentage of distinct words
 CAPITALS = 3  # C: a larger percentage of the letters A-Z among all characters
 SYMBOLS = "#$%&*|"  # D: any of these; E: the text of an earlier document
-SHARD = 1 << 22  # bytes of text in one shard; longer texts are cut between words
-TERMS = 1 << 22  # more than the words of a shard
+SHARD = 1 << 23  # bytes of text in one shard; longer texts are cut between words
+TERMS = 1 << 23  # more than the words of a shard
 
 # Bytes that begin a character, with capitals and symbols apart, and those that go on with one.
 _KINDS = np.zeros(256, np.uint8)
@@ -72,7 +72,7 @@ def sparse_rows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 20
+    number = TaskContext.get().partitionId() << 18
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
         pieces = []
@@ -111,10 +111,10 @@ def text_counts(texts: DataFrame) -> DataFrame:
     """``about`` and how many characters, capitals A-Z, symbols, words and distinct words each of ``texts`` (about, text) has."""
     shards = save(texts.select("about", "text").mapInArrow(_shards, SHARDS), "shards")
     # A word's global number is that of its first entry in any shard's dictionary.
-    entries = shards.select("shard", F.posexplode("words").alias("term", "word")).withColumn("entry", F.col("shard") * TERMS + F.col("term"))
-    numbered = entries.select("shard", "term", F.min("entry").over(Window.partitionBy("word")).alias("number"))
-    columns = numbered.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("term", "number"))).alias("columns"))
-    matrix = shards.join(columns, "shard", "left").select("rows", "starts", "terms", "counts", F.col("columns.number").alias("columns"))
+    entries = shards.select("shard", F.posexplode("words").alias("term", "word")).select("word", (F.col("shard") * TERMS + F.col("term")).alias("entry"))
+    numbered = entries.select("entry", F.min("entry").over(Window.partitionBy("word")).alias("number"))
+    columns = numbered.groupBy(F.expr(f"entry div {TERMS}").alias("shard")).agg(F.sort_array(F.collect_list(F.struct("entry", "number"))).alias("columns"))
+    matrix = shards.drop("words").join(columns, "shard", "left").select("rows", "starts", "terms", "counts", F.col("columns.number").alias("columns"))
     sums = matrix.mapInArrow(_row_sums, f"about struct<{ABOUT}>, chars long, capitals long, symbols long, n_words long, n_distinct long, numbers array<long>")
     sums = save(sums, "sums")
     whole = sums.where("numbers is null").drop("numbers")

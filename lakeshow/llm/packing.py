@@ -15,6 +15,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,17 +122,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     numbered = pieces.withColumn("_within", within).join(before, ["length", "_part"]).withColumn("_number", F.col("_before") + F.col("_within") - 1)
     key, shift = (plan[:, 0] << 44) + plan[:, 1], 1 << 44
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            number = batch.column("_number").to_numpy()
-            at = np.searchsorted(key, batch.column("length").to_numpy() * shift + number, "right") - 1
-            sequence = plan[at, 2] + number - plan[at, 1] if len(number) else number
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence, pa.int64()), pa.array(plan[at, 3] if len(number) else number, pa.int64())], [*batch.schema.names[:-1], "sequence_id", "offset"])
+    # Python sees lengths and numbers alone; a piece's ids stay in the row.
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        at = np.searchsorted(key, length.to_numpy() * shift + number.to_numpy(), "right") - 1
+        return pd.DataFrame({"sequence_id": plan[at, 2] + number.to_numpy() - plan[at, 1], "offset": plan[at, 3]})
 
     kept = [c for c in pieces.columns if c != "_part"]
-    out = numbered.select(*kept, "_number")
-    schema = out.drop("_number").schema.add("sequence_id", "long").add("offset", "long")
-    return out.mapInArrow(place, schema)
+    return numbered.withColumn("_place", place("length", "_number")).select(*kept, "_place.sequence_id", "_place.offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
