@@ -114,7 +114,9 @@ def text_counts(texts: DataFrame) -> DataFrame:
     entries = shards.select("shard", F.posexplode("words").alias("term", "word")).select("word", (F.col("shard") * TERMS + F.col("term")).alias("entry"))
     numbered = entries.select("entry", F.min("entry").over(Window.partitionBy("word")).alias("number"))
     columns = numbered.groupBy(F.expr(f"entry div {TERMS}").alias("shard")).agg(F.sort_array(F.collect_list(F.struct("entry", "number"))).alias("columns"))
-    matrix = shards.drop("words").join(columns, "shard", "left").select("rows", "starts", "terms", "counts", F.col("columns.number").alias("columns"))
+    # Which words an entry stands for matters only where a text has several rows; other shards leave that behind.
+    terms = F.when(F.exists("rows", lambda r: r["cut"]), F.col("terms")).alias("terms")
+    matrix = shards.select("shard", "rows", "starts", terms, "counts").join(columns, "shard", "left").select("rows", "starts", "terms", "counts", F.col("columns.number").alias("columns"))
     sums = matrix.mapInArrow(_row_sums, f"about struct<{ABOUT}>, chars long, capitals long, symbols long, n_words long, n_distinct long, numbers array<long>")
     sums = save(sums, "sums")
     whole = sums.where("numbers is null").drop("numbers")

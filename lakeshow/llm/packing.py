@@ -15,7 +15,6 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -120,16 +119,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         "length", "_part", (F.sum("count").over(Window.partitionBy("length").orderBy("_part")) - F.col("count")).alias("_before"))
     within = F.row_number().over(Window.partitionBy("length", "_part").orderBy("doc_id", "piece"))
     numbered = pieces.withColumn("_within", within).join(before, ["length", "_part"]).withColumn("_number", F.col("_before") + F.col("_within") - 1)
-    key, shift = (plan[:, 0] << 44) + plan[:, 1], 1 << 44
-
-    # Python sees lengths and numbers alone; a piece's ids stay in the row.
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        at = np.searchsorted(key, length.to_numpy() * shift + number.to_numpy(), "right") - 1
-        return pd.DataFrame({"sequence_id": plan[at, 2] + number.to_numpy() - plan[at, 1], "offset": plan[at, 3]})
-
+    # The plan has a few rows for each length, whatever the number of pieces. Ids stay in their row.
+    ends = np.append(plan[1:, 1], 0)
+    ends[np.append(plan[1:, 0] != plan[:-1, 0], True)[:len(ends)]] = 1 << 62
+    steps = pieces.sparkSession.createDataFrame(
+        [(int(n), int(first), int(end), int(sequence), int(offset)) for (n, first, sequence, offset), end in zip(plan, ends)],
+        "_length long, _first long, _end long, _sequence long, _offset long")
     kept = [c for c in pieces.columns if c != "_part"]
-    return numbered.withColumn("_place", place("length", "_number")).select(*kept, "_place.sequence_id", "_place.offset")
+    placed = numbered.join(F.broadcast(steps), (F.col("length") == F.col("_length")) & (F.col("_number") >= F.col("_first")) & (F.col("_number") < F.col("_end")))
+    return placed.select(*kept, (F.col("_sequence") + F.col("_number") - F.col("_first")).alias("sequence_id"), F.col("_offset").alias("offset"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
