@@ -53,3 +53,23 @@ def with_previous(
         *[F.when(F.col("_rn") == 1, F.col("_prev_last").getField(c)).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
           for c in carry],
         *([(F.col("_rn") + F.col("_before")).alias(position)] if position else []))
+
+
+def with_running_sums(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str], *, ranges: int | None = None
+) -> DataFrame:
+    """Add ``sum_<v>`` for each of ``values``: its sum over the rows of the same group up to and with
+    this one in ``order`` (ascending; it must tell all rows of a group apart).
+
+    Ranges are dealt as in :func:`with_previous`; each starts from the sums of the group's earlier ones."""
+    group = list(group)
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), *group, *order).withColumn(RANGE, F.spark_partition_id())
+    dealt = IterationStore(df.sparkSession, "ranges").save(dealt)
+    inside = Window.partitionBy(*group, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    sums = dealt.groupBy(*group, RANGE).agg(*[F.sum(v).alias(v) for v in values]).select(
+        *[F.col(g).alias(f"_s_{g}") for g in group], F.col(RANGE).alias("_s_range"),
+        *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values])
+    rows = dealt.select("*", *[F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(f"_in_{v}") for v in values])
+    same = [rows[g].eqNullSafe(sums[f"_s_{g}"]) for g in group] + [rows[RANGE] == sums["_s_range"]]
+    return rows.join(sums, same).select(*[rows[c] for c in df.columns], *[(F.col(f"_in_{v}") + F.col(f"_before_{v}")).alias(f"sum_{v}") for v in values])

@@ -5,12 +5,13 @@ they scale with the data; model choice evaluates a handful of candidates, one jo
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshow.functions.columns import iso_date
-from lakeshow.operators.storage import Lakehouse
+from lakeshow.operators.storage import IterationStore, Lakehouse
 from lakeshow.plans.silver import current_shows, silver_episodes
 from lakeshow.sources.landed import EPISODES, SHOWS, read_raw
 
@@ -21,61 +22,97 @@ def _in_split(seed: int, percent: int):
     return F.pmod(F.xxhash64("episode_id", F.lit(seed)), F.lit(100)) < percent
 
 
-def _fit(train: DataFrame):
-    per_show = train.groupBy("show_id").agg(
-        F.percentile_approx("rating_average", 0.5, 10_000).alias("med"),
-        F.avg("rating_average").alias("mean"), F.count(F.lit(1)).alias("n"))
-    overall = train.agg(F.percentile_approx("rating_average", 0.5, 10_000).alias("gmed"),
-                        F.avg("rating_average").alias("gmean")).first()
-    return per_show, float(overall["gmed"]), float(overall["gmean"])
+def _mean(value) -> F.Column:
+    """Mean of ratings or their errors. Decimals add up to the same sum in any order, so that reruns agree to the last digit."""
+    return F.sum(value.cast("decimal(20,12)")).cast("double") / F.count(value)
 
 
-def _predict(rows: DataFrame, model, how) -> DataFrame:
-    per_show, gmed, gmean = model
-    j = rows.join(per_show, "show_id", "left")
-    if how == "mean":
-        pred = F.coalesce("mean", F.lit(gmean))
-    else:
-        k = float(how)
-        pred = F.coalesce((F.col("n") * F.col("med") + F.lit(k * gmed)) / (F.col("n") + F.lit(k)), F.lit(gmed))
-    return j.withColumn("predicted_rating", F.least(F.lit(10.0), F.greatest(F.lit(0.0), pred)))
+class RatingModel:
+    """Each show's mean and median rating, and those of all episodes."""
+
+    def __init__(self, train: DataFrame):
+        rating = F.col("rating_average")
+        figures = [F.median(rating).alias("med"), _mean(rating).alias("mean"), F.count(rating).alias("n")]
+        self.shows = train.groupBy("show_id").agg(*figures)
+        overall = train.agg(*figures).first()
+        self.median, self.mean = overall["med"] or 0.0, overall["mean"] or 0.0
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.shows, "show_id", "left")
+
+    def estimate(self, how: str | int) -> F.Column:
+        """Over joined rows: the show's mean, or its median shrunk by ``how`` episodes towards the overall one."""
+        if how == "mean":
+            value = F.coalesce("mean", F.lit(self.mean))
+        else:
+            value = F.coalesce((F.col("n") * F.col("med") + F.lit(how * self.median)) / (F.col("n") + F.lit(how)), F.lit(self.median))
+        return F.least(F.lit(10.0), F.greatest(F.lit(0.0), value))
+
+    def errors(self, rows: DataFrame, ways: Sequence[str | int]) -> list[float]:
+        """Mean absolute error of each way, all from one pass over rated ``rows``."""
+        return [x or 0.0 for x in self.join(rows).agg(*[_mean(F.abs(self.estimate(how) - F.col("rating_average"))) for how in ways]).first()]
+
+
+def best_estimate(train: DataFrame, seed: int = 42) -> str | int:
+    """The way to estimate that errs least on a fifth of ``train``, learnt from the rest."""
+    ways = ["mean", *SHRINKAGE]
+    errors = RatingModel(train.where(~_in_split(seed + 1, 20))).errors(train.where(_in_split(seed + 1, 20)), ways)
+    return ways[errors.index(min(errors))]
 
 
-def _mae(rows: DataFrame, model, how) -> float:
-    p = _predict(rows, model, how)
-    return float(p.agg(F.avg(F.abs(F.col("predicted_rating") - F.col("rating_average")))).first()[0] or 0.0)
+def _ratings(eps: DataFrame) -> DataFrame:
+    """What the models need of the episodes, written once as several passes read it."""
+    return IterationStore(eps.sparkSession, "ratings").save(eps.select("episode_id", "show_id", "rating_average"))
 
 
 def rating_model(eps: DataFrame, seed: int = 42, holdout_percent: int = 20):
     """Choose, on a validation slice of the training data, between the per-show mean and a
     per-show median shrunk towards the overall median; report holdout MAE of the choice and
     of the per-show-mean baseline. Returns (predictions for unrated episodes, metrics)."""
-    base = eps.select("episode_id", "show_id", "rating_average")
+    base = _ratings(eps)
     rated = base.where(F.col("rating_average").isNotNull())
     train = rated.where(~_in_split(seed, holdout_percent))
-    test = rated.where(_in_split(seed, holdout_percent))
-    fit_part = train.where(~_in_split(seed + 1, 20))
-    valid = train.where(_in_split(seed + 1, 20))
-    inner = _fit(fit_part)
-    scores = {how: _mae(valid, inner, how) for how in ("mean", *SHRINKAGE)}
-    best = min(scores, key=scores.get)
-    model = _fit(train)
-    metrics = {"model": str(best), "model_mae": _mae(test, model, best), "baseline_mae": _mae(test, model, "mean")}
-    unrated = base.where(F.col("rating_average").isNull())
-    preds = _predict(unrated, model, best).select("episode_id", "show_id", "predicted_rating")
-    return preds, metrics
+    best, model = best_estimate(train, seed), RatingModel(train)
+    error, baseline = model.errors(rated.where(_in_split(seed, holdout_percent)), [best, "mean"])
+    unrated = model.join(base.where(F.col("rating_average").isNull()))
+    return (unrated.select("episode_id", "show_id", model.estimate(best).alias("predicted_rating")),
+            {"model": str(best), "model_mae": error, "baseline_mae": baseline})
+
+
+def _write_errors(lake: Lakehouse, m: dict, table: str) -> None:
+    metrics = lake.spark.createDataFrame([(m["model"], m["model_mae"], m["baseline_mae"])],
+                                         "model string, holdout_mae double, baseline_holdout_mae double")
+    lake.write(metrics, "gold", table)
 
 
 def build_predict_episode_rating(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Predict unrated episodes and write the holdout errors beside the baseline's."""
-    lake = lake or Lakehouse(spark)
     preds, m = rating_model(silver_episodes(read_raw(spark, data_dir, EPISODES)))
-    metrics = spark.createDataFrame([(m["model"], m["model_mae"], m["baseline_mae"])],
-                                    "model string, holdout_mae double, baseline_holdout_mae double")
-    lake.write(metrics, "gold", "rating_model_metrics")
+    _write_errors(lake or Lakehouse(spark), m, "rating_model_metrics")
     return preds
 
 
+def episode_rating_holdout(eps: DataFrame):
+    """Predictions for the rated episodes whose id is divisible by 5, learnt from all other rated ones, beside
+    the actual rating and the mean of the show's training episodes (of all, if it has none).
+
+    No held-out rating takes part in the choice of the model either. Returns (rows, metrics)."""
+    rated = _ratings(eps).where(F.col("rating_average").isNotNull())
+    held_out, train = rated.where("episode_id % 5 = 0"), rated.where("episode_id % 5 <> 0")
+    best, model = best_estimate(train), RatingModel(train)
+    error, baseline = model.errors(held_out, [best, "mean"])
+    rows = model.join(held_out).select("episode_id", "show_id", F.col("rating_average").alias("actual_rating"),
+                                       model.estimate("mean").alias("baseline_rating"), model.estimate(best).alias("predicted_rating"))
+    return rows, {"model": str(best), "model_mae": error, "baseline_mae": baseline}
+
+
+def build_episode_rating_holdout(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Write both mean absolute errors on the fixed holdout and return its rows."""
+    rows, m = episode_rating_holdout(silver_episodes(read_raw(spark, data_dir, EPISODES)))
+    _write_errors(lake or Lakehouse(spark), m, "rating_holdout_errors")
+    return rows
+
+
 def show_ending_risk(shows: DataFrame, as_of: dt.date | None = None, episodes: DataFrame | None = None) -> DataFrame:
     """Chance that each running show ends within a year, from a life table of show ages.
 

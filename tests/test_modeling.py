@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lakeshow.plans.modeling import build_show_ending_risk, rating_model, show_ending_risk
+from lakeshow.plans.modeling import build_show_ending_risk, episode_rating_holdout, rating_model, show_ending_risk
 from lakeshow.plans.silver import current_shows, silver_episodes
 from lakeshow.sources.landed import EPISODES, SHOWS, read_raw
 from tests.conftest import data_dir
@@ -18,6 +18,27 @@ def test_rating_model_no_worse_than_show_mean(spark):
     assert all(0.0 <= r.predicted_rating <= 10.0 for r in rows)
 
 
+def test_held_out_ratings_are_predicted_without_being_seen(spark):
+    for folder in ("sf0.01", "odd"):
+        eps = silver_episodes(read_raw(spark, data_dir(folder), EPISODES))
+        rows, m = episode_rating_holdout(eps)
+        found = {r.episode_id: r for r in rows.collect()}
+        rated = [r for r in eps.where("rating_average is not null").collect()]
+        assert set(found) == {r.episode_id for r in rated if r.episode_id % 5 == 0}
+        train = [r for r in rated if r.episode_id % 5]
+        shows = {}
+        for r in train:
+            shows.setdefault(r.show_id, []).append(r.rating_average)
+        everything = [r.rating_average for r in train]
+        for r in found.values():
+            own = everything if r.show_id is None else shows.get(r.show_id, everything)
+            assert abs(r.baseline_rating - sum(own) / len(own)) < 1e-9 and 0 <= r.predicted_rating <= 10
+        assert m["model_mae"] <= m["baseline_mae"]
+        other = eps.withColumn("rating_average", F.when(F.col("episode_id") % 5 == 0, F.col("rating_average") / 2).otherwise(F.col("rating_average")))
+        again = {r.episode_id: r.predicted_rating for r in episode_rating_holdout(other.repartition(5))[0].collect()}
+        assert again == {i: r.predicted_rating for i, r in found.items()}
+
+
 def test_ending_risk_is_a_probability_per_running_show(spark):
     rows = show_ending_risk(read_raw(spark, data_dir("sf0.01"), SHOWS)).collect()
     assert rows and all(0.0 <= r.ending_risk <= 1.0 for r in rows)
