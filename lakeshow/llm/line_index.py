@@ -1,10 +1,12 @@
 """Removal of lines that several documents share, kept reversible as documents come and go.
 
 An index holds, for every line of some length, which documents hold it: an exact log of
-references, +1 for an inserted document and -1 for a deleted one. Beside it lie cuckoo filters,
-one for each last byte of the keys, with the lines that at least two documents hold. They answer most
-lookups: only lines that a filter may hold are looked up in the log. Unlike a Bloom filter they
-forget a line again when deletions leave it with a single document, which then gets it back.
+references, +1 for an inserted document and -1 for a deleted one. Beside it lie cuckoo filters
+with the lines that at least two documents hold, in shards by the lines' hashes. Lines of documents
+meet the filter of their shard, and only those that it may hold are looked up in the log. Unlike a
+Bloom filter they forget a line again when deletions leave it with a single document, which then gets
+it back. A filter that is full is built anew from the log at a greater size, and the number of shards
+grows with the log, so that each stays small.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 
 from lakeshow.llm.scratch import save
 from lakeshow.operators.storage import scratch_dir
+from lakeshow.operators.skew import SALT, replicate_rows, salt_plan, salt_rows
 
 SHORTEST = 10
-FILTER_BYTES = 64_000_000  # filters beyond that size aren't sent to the tasks: the log alone answers
+SHARD_LINES = 500_000  # references for each shard of the filters, up to twice as many
 SPACE = b"\t\n\x0b\x0c\r "
 LINES = "key binary, doc_id long"
+FILTERS = "shard long, cells binary"
 
 
 class CuckooFilter:
@@ -33,57 +36,53 @@ class CuckooFilter:
 
     SLOTS, KICKS = 4, 200
 
-    def __init__(self, layers: list[np.ndarray] | None = None, expected: int = 256):
-        self.layers = layers or [self._layer(expected)]
+    def __init__(self, cells: np.ndarray):
+        self.cells = cells.reshape(-1, self.SLOTS)
 
-    def _layer(self, expected: int) -> np.ndarray:
-        return np.zeros((1 << max(4, int(expected / self.SLOTS / 0.9).bit_length()), self.SLOTS), np.uint16)
-
-    @staticmethod
-    def _mark(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> np.uint64(48)) % np.uint64(65535) + np.uint64(1)).astype(np.int64)
+    @classmethod
+    def of(cls, values: np.ndarray) -> CuckooFilter:
+        """A filter of these hashes with room for more."""
+        size = 1 << max(4, int(len(values) / cls.SLOTS / 0.9).bit_length())
+        while True:
+            new = cls(np.zeros(size * cls.SLOTS, np.uint16))
+            if all(map(new.add, values.tolist())):
+                return new
+            size *= 2
 
     @staticmethod
     def _other(bucket, mark, size: int):
         return bucket ^ (mark * 0x5BD1E995 & size - 1)
 
-    def add(self, value: int) -> None:
-        mark, layer = (value >> 48) % 65535 + 1, self.layers[-1]
-        here, path = value & len(layer) - 1, []
-        moving = mark
+    def add(self, value: int) -> bool:
+        """False if there is no room: some member is lost then, and the filter must be built anew."""
+        cells = self.cells
+        moving, here = (value >> 48) % 65535 + 1, value & len(cells) - 1
         for turn in range(self.KICKS):
-            for bucket in (here, self._other(here, moving, len(layer))):
-                free = np.flatnonzero(layer[bucket] == 0)
+            for bucket in (here, self._other(here, moving, len(cells))):
+                free = np.flatnonzero(cells[bucket] == 0)
                 if len(free):
-                    layer[bucket, free[0]] = moving
-                    return
+                    cells[bucket, free[0]] = moving
+                    return True
             slot = turn % self.SLOTS
-            path.append((bucket, slot, int(layer[bucket, slot])))
-            layer[bucket, slot], moving = moving, int(layer[bucket, slot])
-            here = self._other(bucket, moving, len(layer))
-        for bucket, slot, before in reversed(path):
-            layer[bucket, slot] = before
-        self.layers.append(self._layer(2 * layer.size))
-        self.add(value)
+            cells[bucket, slot], moving = moving, int(cells[bucket, slot])
+            here = self._other(bucket, moving, len(cells))
+        return False
 
     def remove(self, value: int) -> None:
-        mark = (value >> 48) % 65535 + 1
-        for layer in self.layers:
-            here = value & len(layer) - 1
-            for bucket in (here, self._other(here, mark, len(layer))):
-                found = np.flatnonzero(layer[bucket] == mark)
-                if len(found):
-                    layer[bucket, found[0]] = 0
-                    return
+        """Forget a member. Others with the same mark and buckets have marks of their own there."""
+        mark, here = (value >> 48) % 65535 + 1, value & len(self.cells) - 1
+        for bucket in (here, self._other(here, mark, len(self.cells))):
+            found = np.flatnonzero(self.cells[bucket] == mark)
+            if len(found):
+                self.cells[bucket, found[0]] = 0
+                return
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         """Which of many hashes may be members."""
-        out, mark = np.zeros(len(hashes), bool), self._mark(hashes)
-        for layer in self.layers:
-            here = (hashes & np.uint64(len(layer) - 1)).astype(np.int64)
-            for bucket in (here, self._other(here, mark, len(layer))):
-                out |= (layer[bucket] == mark[:, None]).any(1)
-        return out
+        mark = ((hashes >> np.uint64(48)) % np.uint64(65535) + np.uint64(1)).astype(np.int64)
+        here = (hashes & np.uint64(len(self.cells) - 1)).astype(np.int64)
+        other = self._other(here, mark, len(self.cells))
+        return (self.cells[here] == mark[:, None]).any(1) | (self.cells[other] == mark[:, None]).any(1)
 
 
 def line_keys(text: bytes) -> list[bytes | None]:
@@ -93,23 +92,52 @@ def line_keys(text: bytes) -> list[bytes | None]:
     return [hashlib.blake2b(x, digest_size=16).digest() if len(x) >= 4 * SHORTEST or len(x) >= SHORTEST and len(x.decode()) >= SHORTEST else None for x in lines]
 
 
-def _hashes(keys: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(keys), "<u8").reshape(-1, 2)[:, 0]
+def _hashes(rows: pa.Table) -> np.ndarray:
+    return rows.column("hash").to_numpy().view(np.uint64)
+
+
+def _stored(shard: int, filter_: CuckooFilter | None) -> pa.Table:
+    return pa.table({"shard": pa.array([shard], pa.int64()), "cells": pa.array([filter_ and filter_.cells.tobytes()], pa.binary())})
+
+
+def _build(key: tuple, rows: pa.Table) -> pa.Table:
+    return _stored(key[0].as_py(), CuckooFilter.of(_hashes(rows)))
+
+
+def _apply(key: tuple, moves: pa.Table, old: pa.Table) -> pa.Table:
+    """A shard's filter after lines became shared (+1) or no longer are (-1); NULL if they don't fit."""
+    if not moves.num_rows:
+        return old
+    if not old.num_rows:
+        return _stored(key[0].as_py(), CuckooFilter.of(_hashes(moves)))
+    filter_, hashes, change = CuckooFilter(np.frombuffer(old.column("cells")[0].as_py(), np.uint16).copy()), _hashes(moves), moves.column("change").to_numpy()
+    for value in hashes[change < 0].tolist():
+        filter_.remove(value)
+    return _stored(key[0].as_py(), filter_ if all(map(filter_.add, hashes[change > 0].tolist())) else None)
+
+
+def _possible(key: tuple, lines: pa.Table, filters: pa.Table) -> pa.Table:
+    """The lines that their shard's filter may hold."""
+    if not (lines.num_rows and filters.num_rows):
+        return lines.select(["key", "doc_id"]).slice(0, 0)
+    filter_ = CuckooFilter(np.frombuffer(filters.column("cells")[0].as_py(), np.uint16))
+    return lines.select(["key", "doc_id"]).filter(pa.array(filter_.holds(_hashes(lines))))
 
 
 class LineIndex:
     """References and filters in a folder of their own under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, id_col: str = "doc_id", text_col: str = "text"):
+    def __init__(self, spark: SparkSession, path: str, id_col: str = "doc_id", text_col: str = "text", shard_lines: int = SHARD_LINES):
         self.spark, self.path, self.id, self.text = spark, path, id_col, text_col
+        self.shard_lines, self.shards, self.logged = shard_lines, 0, 0
         self.updates: list[DataFrame] = []
         self.filters: DataFrame | None = None
 
     def _texts(self, docs: DataFrame) -> DataFrame:
         return docs.select(F.col(self.id).cast("long").alias("doc_id"), F.coalesce(F.col(self.text), F.lit("")).cast("binary").alias("text"))
 
-    def _keys(self, docs: DataFrame, filters: dict[int, CuckooFilter] | None = None) -> DataFrame:
-        """The distinct line keys of each document; with ``filters`` those that may be shared."""
+    def _keys(self, docs: DataFrame) -> DataFrame:
+        """The distinct line keys of each document."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -118,17 +146,14 @@ class LineIndex:
                     own = [x for x in dict.fromkeys(line_keys(text.as_py())) if x]
                     keys += own
                     ids += [doc] * len(own)
-                if filters is not None and keys:
-                    hashes, keep = _hashes(keys), np.zeros(len(keys), bool)
-                    shard = np.array([x[-1] for x in keys])
-                    for k, filter_ in filters.items():
-                        at = np.flatnonzero(shard == k)
-                        keep[at] = filter_.holds(hashes[at])
-                    keys, ids = [x for x, y in zip(keys, keep) if y], np.array(ids)[keep]
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(ids, pa.int64())], ["key", "doc_id"])
 
         return self._texts(docs).where("doc_id is not null").mapInArrow(run, LINES)
 
+    def _sharded(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the hash of their key, whose middle bits give the shard."""
+        return rows.withColumn("hash", F.xxhash64("key")).withColumn("shard", F.shiftrightunsigned("hash", 24).bitwiseAND(self.shards - 1))
+
     def references(self) -> DataFrame:
         """Documents now holding each line."""
         log = self.updates[0]
@@ -144,21 +169,18 @@ class LineIndex:
         touched = change.select("key").distinct()
         before = self.shared().join(touched, "key", "left_semi").select("key", F.lit(-1).alias("change")) if self.updates else None
         self.updates.append(change)
-        after = (self.shared().join(touched, "key", "left_semi") if before is not None else self.shared()).select("key", F.lit(1).alias("change"))
-        moves = after if before is None else after.unionByName(before).groupBy("key").agg(F.sum("change").cast("int").alias("change")).where("change <> 0")
-
-        def apply(key: tuple, new: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
-            layers = [np.frombuffer(x, np.uint16).reshape(-1, CuckooFilter.SLOTS).copy() for x in old["layers"].iloc[0]] if len(old) else None
-            filter_ = CuckooFilter(layers, expected=len(new))
-            for value, change in zip(_hashes(list(new["key"])).tolist(), new["change"].tolist()):
-                filter_.add(value) if change > 0 else filter_.remove(value)
-            return pd.DataFrame({"shard": [key[0]], "layers": [[x.tobytes() for x in filter_.layers]]})
-
-        # The key's last byte, as in _keys().
-        moves = moves.withColumn("shard", F.conv(F.hex(F.substring("key", -1, 1)), 16, 10).cast("int"))
-        old = self.filters if self.filters is not None else self.spark.createDataFrame([], "shard int, layers array<binary>")
-        new = moves.groupBy("shard").cogroup(old.groupBy("shard")).applyInPandas(apply, "shard int, layers array<binary>")
-        self.filters = save(new, "filters")
+        self.logged += change.count()
+        if self.logged > self.shard_lines * self.shards:
+            self.shards = 1 << (self.logged // self.shard_lines).bit_length()
+            self.filters = save(self._sharded(self.shared()).select("hash", "shard").groupBy("shard").applyInArrow(_build, FILTERS), "filters")
+            return
+        after = self.shared().join(touched, "key", "left_semi").select("key", F.lit(1).alias("change"))
+        moves = after.unionByName(before).groupBy("key").agg(F.sum("change").alias("change")).where("change <> 0")
+        moves = self._sharded(moves).select("hash", "change", "shard")
+        new = save(moves.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(_apply, FILTERS), "filters")
+        full = new.where("cells is null").select("shard")
+        again = self._sharded(self.shared()).select("hash", "shard").join(full, "shard", "left_semi").groupBy("shard").applyInArrow(_build, FILTERS)
+        self.filters = save(new.where("cells is not null").unionByName(again), "filters") if full.limit(1).count() else new
 
     def insert(self, docs: DataFrame) -> None:
         """Take in documents whose ids the index doesn't hold yet."""
@@ -178,11 +200,12 @@ class LineIndex:
         """``docs`` with each shared line left only in the document of smallest id that holds it,
         and ``n_lines`` (before) and ``n_dropped``, which replace columns of those names. Null and empty texts are one empty line; rows
         without an id keep all lines."""
-        small = self.filters.agg(F.sum(F.aggregate("layers", F.lit(0).cast("long"), lambda a, x: a + F.length(x)))).first()[0] or 0
-        filters = None
-        if small <= FILTER_BYTES:
-            filters = {r["shard"]: CuckooFilter([np.frombuffer(x, np.uint16).reshape(-1, CuckooFilter.SLOTS) for x in r["layers"]]) for r in self.filters.collect()}
-        extra = self._keys(docs, filters).join(self.shared(), "key").where("doc_id <> first").groupBy("doc_id").agg(F.collect_set("key").alias("_keys"))
+        lines = save(self._sharded(self._keys(docs)), "lines")
+        # A line that many documents hold makes its shard a hot one: its rows are dealt to several copies of the filter.
+        hot = salt_plan(lines.groupBy("shard").agg(F.count(F.lit(1)).alias("n")), ["shard"], "n")
+        lines = salt_rows(lines, hot, ["shard"], ["doc_id"]).groupBy("shard", SALT)
+        possible = lines.cogroup(replicate_rows(self.filters, hot, ["shard"]).groupBy("shard", SALT)).applyInArrow(_possible, LINES)
+        extra = possible.join(self.shared(), "key").where("doc_id <> first").groupBy("doc_id").agg(F.collect_set("key").alias("_keys"))
         docs = docs.drop("n_lines", "n_dropped")
         schema = docs.schema
         columns, at = docs.columns, docs.columns.index(self.text)

@@ -190,15 +190,37 @@ def test_lines_return_when_their_first_document_goes(spark, docs):
 
 def test_cuckoo_filter_forgets():
     values = np.random.default_rng(1).integers(0, 2**63, 5000, dtype=np.uint64)
-    members = line_index.CuckooFilter(expected=500)
-    for x in values.tolist():
-        members.add(x)
+    members = line_index.CuckooFilter.of(values)
     assert members.holds(values).all()
     for x in values[:2500].tolist():
         members.remove(x)
     assert members.holds(values[2500:]).all() and members.holds(values[:2500]).mean() < 0.01
 
 
+@pytest.mark.parametrize("shard_lines", [200, 100_000])
+def test_line_index_grows_and_forgets_like_a_count_of_holders(spark, shard_lines):
+    # Small shards are dealt anew as the log grows; the single large one fills up and is built anew.
+    held = {i: [f"a line of text {(i * 37 + j * j) % 700}" for j in range(60)] for i in range(60)}
+    held[60] = held[61] = ["a line that just two documents hold"]
+
+    def rows(ids):
+        return spark.createDataFrame([(i, "\n".join(held[i])) for i in ids], "doc_id long, text string")
+
+    index, now = line_index.LineIndex(spark, scratch_dir(spark, "test-growth"), shard_lines=shard_lines), set()
+    for new, gone in ((range(4), []), (range(4, 62), []), ([], [0, 1, 2, 3, 60, *range(10, 50)])):
+        if new:
+            index.insert(rows(new))
+        if gone:
+            index.delete(spark.createDataFrame([(i,) for i in gone], "doc_id long"))
+        now = (now | set(new)) - set(gone)
+        first = {}
+        for i in sorted(now):
+            for line in held[i]:
+                first.setdefault(line, i)
+        found = {r.doc_id: r.text for r in index.clean(rows(sorted(now))).collect()}
+        assert found == {i: "\n".join(x for x in held[i] if first[x] == i) for i in now}
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random_ = np.random.default_rng(2)
