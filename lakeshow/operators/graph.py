@@ -43,23 +43,31 @@ def connected_components(edges: DataFrame, node: str = "person_id", via: str = "
     return labels
 
 
-def label_propagation(edges: DataFrame, node: str = "person_id", via: str = "show_id", iterations: int = 5) -> DataFrame:
-    """Communities by label propagation: each node takes the label most frequent among its
-    co-stars, counted through shared ``via`` values (a pair sharing k shows counts k times;
-    ties go to the smallest label). Runs a fixed number of synchronous rounds."""
-    e = edges.select(node, via).distinct()
-    store = IterationStore(edges.sparkSession, "communities")
-    labels = store.save(e.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(iterations):
-        # Label counts per show, then per person: sum over its shows, minus its own vote.
-        per_via = e.join(labels, node).groupBy(via, "label").agg(F.count(F.lit(1)).alias("n"))
-        votes = e.join(per_via, via).groupBy(node, "label").agg(F.sum("n").alias("n"))
-        own = e.join(labels, node).groupBy(node, "label").agg(F.count(F.lit(1)).alias("own"))
-        votes = votes.join(own, [node, "label"], "left").select(
-            node, "label", (F.col("n") - F.coalesce("own", F.lit(0))).alias("n")).where(F.col("n") > 0)
-        best = votes.groupBy(node).agg(F.min(F.struct((-F.col("n")).alias("neg"), "label")).alias("b"))
-        labels = store.save(labels.join(best, node, "left").select(node, F.coalesce("b.label", "label").alias("label")))
-    return labels
+def _majority(edges: DataFrame, voters: DataFrame, current: DataFrame, key: str, voter: str) -> DataFrame:
+    """The label that most of each ``key``'s voters have: its current one if that is among the best, else the smallest."""
+    votes = edges.join(voters.select(voter, "label"), voter).groupBy(key, "label").agg(F.count(F.lit(1)).alias("n"))
+    known = votes.join(current.select(key, F.col("label").alias("own")), key)
+    changes = ~F.col("label").eqNullSafe(F.col("own"))
+    best = F.min(F.struct((-F.col("n")).alias("n"), changes.alias("changed"), "label")).alias("best")
+    return known.groupBy(key).agg(best).select(key, "best.label", "best.changed")
+
+
+def label_propagation(edges: DataFrame, node: str = "person_id", via: str = "show_id") -> DataFrame:
+    """Communities by label propagation on the bipartite graph: in turn each ``via`` takes the label most
+    frequent among its nodes, and each node the one most frequent among its ``via`` values, until no
+    label changes.
+
+    A round handles one row for each edge, however many nodes share a ``via`` value. It ends, as only one side
+    moves at a time and every change makes more edges join equal labels."""
+    spark = edges.sparkSession
+    e = IterationStore(spark, "edges").save(edges.select(node, via).distinct())
+    nodes, groups = e.select(node).distinct().withColumn("label", F.col(node)), e.select(via).distinct().withColumn("label", F.lit(None).cast("bigint"))
+    node_store, group_store = IterationStore(spark, "communities"), IterationStore(spark, "groups")
+    while True:
+        groups = group_store.save(_majority(e, nodes, groups, via, node))
+        nodes = node_store.save(_majority(e, groups, nodes, node, via))
+        if not nodes.where("changed").limit(1).count():
+            return nodes.drop("changed")
 
 
 def _both_directions(pairs: DataFrame) -> DataFrame:

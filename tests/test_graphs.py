@@ -1,3 +1,4 @@
+from lakeshow.operators.graph import label_propagation
 from lakeshow.plans import graphs
 from lakeshow.plans.silver import silver_cast
 from lakeshow.sources.landed import CAST, read_raw
@@ -46,6 +47,15 @@ def test_communities_partition_people(spark):
     assert all(len(v) == 1 for v in by_comm.values())
 
 
+def test_communities_are_stable_and_split_loosely_joined_groups(spark):
+    # Two casts that each made four shows together, joined by one guest, and a long chain of shows.
+    edges = [(p, s) for s in range(4) for p in range(1, 7)] + [(p, s) for s in range(4, 8) for p in range(11, 17)] + [(1, 7)]
+    edges += [(100 + s + i, 100 + s) for s in range(30) for i in range(2)]
+    labels = {r.person_id: r.label for r in label_propagation(spark.createDataFrame(edges, "person_id long, show_id long")).collect()}
+    assert {labels[p] for p in range(1, 7)} == {1} and len({labels[p] for p in range(11, 17)}) == 1 and labels[11] != 1
+    assert set(labels) == {p for p, _ in edges} and all(labels[p] >= 100 for p in labels if p >= 100)
+
+
 def _costar(edges):
     shows = {}
     for p, s in edges:
