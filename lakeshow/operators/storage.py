@@ -26,7 +26,7 @@ from lakeshow.operators.schema import align_to_table
 
 LAYERS = ("bronze", "silver", "gold")
 VERSION = "lakeshow.version"  # view property that names the current version
-WRITTEN, REPLACED = "lakeshow.written_at", "lakeshow.replaced_at"  # properties of versions
+WRITTEN, REPLACED, RESTORED = "lakeshow.written_at", "lakeshow.replaced_at", "lakeshow.restored_at"  # properties of versions
 ID_LENGTH = 16  # hex digits that end the name of a version's table and of its folder
 
 
@@ -52,13 +52,14 @@ def _quote(name: str) -> str:
 
 class Version(NamedTuple):
     """A version of a table: when it was written, when another one replaced it (None for the current one),
-    whether its storage was freed, and where it lies or lay."""
+    whether its storage was freed, where it lies or lay, and when it was taken back into use."""
 
     name: str
     written_at: dt.datetime | None
     replaced_at: dt.datetime | None
     removed: bool
     folder: str
+    restored_at: tuple[dt.datetime, ...] = ()
 
 
 class _Made:
@@ -129,7 +130,8 @@ class Lakehouse:
             elif replaced is None:
                 replaced = self._mark_replaced(version)
             folder = f"{self.root}/{self.namespace(layer)}.db/{table}/v-{version[-ID_LENGTH:]}"
-            found.append(Version(version, written, replaced, False, folder))
+            restored = tuple(map(dt.datetime.fromisoformat, about[RESTORED].split(","))) if RESTORED in about else ()
+            found.append(Version(version, written, replaced, False, folder, restored))
         return sorted(found, key=lambda v: (v.written_at is not None, v.written_at))
 
     def _mark_replaced(self, version: str) -> dt.datetime:
@@ -157,6 +159,39 @@ class Lakehouse:
             del _Made.unused[folder]
         return out
 
+    def _shown_at(self, layer: str, table: str, at: dt.datetime) -> Version:
+        """The version that a table showed at a time; fails if there is none or its files are gone."""
+        uses = [(since, v) for v in self.versions(layer, table) if v.written_at for since in (v.written_at, *v.restored_at) if since <= at]
+        if uses:
+            version = max(uses, key=lambda use: use[0])[1]
+            done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version.folder}/_SUCCESS")
+            if done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+                return version
+        raise LookupError(f"{self.name(layer, table)} has no readable version of {at.isoformat()}")
+
+    def restore(self, tables: Iterable[tuple[str, str]], at: dt.datetime) -> None:
+        """Make each (layer, table) show the version again that it showed at ``at``.
+
+        All of them go back or none: every version is found before the first table changes, and a failure
+        midway puts the changed ones back. Nothing is copied, and the versions left behind stay until they
+        expire. Rows appended to or merged into a version since ``at`` are part of it."""
+        tables = list(tables)
+        wanted = {self.name(*t): self._shown_at(*t, at) for t in tables}
+        before = {name: self._current(name) for name in wanted}
+        changed = []
+        try:
+            for name in (n for n in wanted if wanted[n].name != before[n]):
+                changed.append(name)
+                self._publish(name, wanted[name].name)
+        except Exception:
+            for name in changed:
+                self._publish(name, before[name])
+            raise
+        for name in changed:
+            times = ",".join(t.isoformat() for t in (*wanted[name].restored_at, self.clock()))
+            self.spark.sql(f"ALTER TABLE {_quote(wanted[name].name)} SET TBLPROPERTIES ('{RESTORED}' = '{times}')")
+            self._mark_replaced(before[name])
+
     def partition_columns(self, layer: str, table: str) -> list[str]:
         cols = self.spark.catalog.listColumns(self.version(layer, table))
         return [c.name for c in cols if c.isPartition]

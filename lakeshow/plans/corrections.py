@@ -130,6 +130,41 @@ def build_apply_refetch_to_gold(spark: SparkSession, data_dir: str, lake: Lakeho
     return gold_rows(lake)
 
 
+# -- changes for those who follow the gold tables ----------------------------------------------
+IDENTITY = ("table_name", "id", "label")
+
+
+def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of :func:`gold_rows` that only one of two states has or whose value or rank differs. Grouping both
+    states by identity, in which NULLs are equal, takes one shuffle."""
+    held = F.struct("value", "rank")
+    both = old.select(*IDENTITY, held.alias("old"), F.lit(None).alias("new")).unionByName(new.select(*IDENTITY, F.lit(None).alias("old"), held.alias("new")))
+    both = both.groupBy(*IDENTITY).agg(F.max("old").alias("old"), F.max("new").alias("new")).where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return both.select(*IDENTITY, change.alias("change"), F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"),
+                       F.col("old.rank").alias("old_rank"), F.col("new.rank").alias("new_rank"))
+
+
+def follow_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """A copy of the old state brought up to date from the changes alone."""
+    news = changes.select(*IDENTITY, F.struct(F.lit(1).alias("turn"), "change", F.col("new_value").alias("value"), F.col("new_rank").alias("rank")).alias("last"))
+    olds = rows.select(*IDENTITY, F.struct(F.lit(0).alias("turn"), F.lit("").alias("change"), "value", "rank").alias("last"))
+    latest = olds.unionByName(news).groupBy(*IDENTITY).agg(F.max("last").alias("last")).where("last.change <> 'delete'")
+    return latest.select(*IDENTITY, "last.value", "last.rank")
+
+
+def build_publish_gold_changes(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Apply the re-fetched responses, write what they changed in the gold tables as ``gold.changes`` and keep the
+    follower's copy ``gold.followed_rows`` up to date with it."""
+    lake = lake or Lakehouse(spark)
+    refresh_all_layers(spark, data_dir, lake)
+    followed = lake.write(gold_rows(lake).where("table_name <> 'fact_show_data'"), "gold", "followed_rows")
+    apply_refetch(lake, read_raw(spark, data_dir, RESPONSES))
+    changes = lake.write(gold_changes(followed, gold_rows(lake).where("table_name <> 'fact_show_data'")), "gold", "changes")
+    lake.write(follow_changes(followed, changes), "gold", "followed_rows")
+    return changes
+
+
 # -- shows that left the list -----------------------------------------------------------------
 PURGED = (("bronze", "episodes", "bronze_episodes"), ("bronze", "cast", "bronze_cast"), ("silver", "episodes", "silver_episodes"),
           ("silver", "cast", "silver_cast"), ("silver", "fact_show_data", "fact_show_data"), ("gold", "episodes_per_season", "episodes_per_season"))

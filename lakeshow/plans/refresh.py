@@ -149,6 +149,16 @@ def table_row_counts(spark: SparkSession, lake: Lakehouse) -> DataFrame:
 
 
 # -- incremental silver episodes ------------------------------------------------------------
+def undo_refresh(lake: Lakehouse, at: dt.datetime) -> DataFrame:
+    """Take all pipeline tables back together to what they held at ``at``, before a refresh that loaded bad data.
+    Returns each table's rows before (``undone_rows``) and after. The landed data isn't needed."""
+    tables = [(ns, table) for layer in LAYER_TABLES.values() for ns, table, _ in layer]
+    undone = {r.table_name: r.row_count for r in table_row_counts(lake.spark, lake).collect()}
+    lake.restore(tables, at)
+    rows = [(r.table_name, undone[r.table_name], r.row_count) for r in table_row_counts(lake.spark, lake).collect()]
+    return lake.spark.createDataFrame(rows, "table_name string, undone_rows bigint, restored_rows bigint")
+
+
 def _episode_versions(episodes: DataFrame) -> DataFrame:
     cur = latest_per_key(
         episodes.select("id", "landed_at", "url", "name", "season", "number", "airdate", "runtime", "type",

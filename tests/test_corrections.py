@@ -54,6 +54,25 @@ def test_refetched_rows_reach_gold_once(spark, sf):
     assert corrections.apply_refetch(lake, responses) and rows(corrections.gold_rows(lake)) == state
 
 
+def test_followers_of_gold_changes_reach_the_new_state(spark):
+    d, lake = data_dir("odd"), Lakehouse(spark, prefix="follow_")
+    changes = corrections.build_publish_gold_changes(spark, d, lake)
+    state = corrections.gold_rows(lake).where("table_name <> 'fact_show_data'")
+    assert rows(lake.table("gold", "followed_rows")) == rows(state)
+    assert {r.change for r in changes.select("change").distinct().collect()} >= {"insert", "update"}
+    assert corrections.gold_changes(state, state).count() == 0
+
+
+def test_gold_changes_by_hand(spark):
+    schema = "table_name string, id long, label string, value double, rank int"
+    old = spark.createDataFrame([("t", 1, "a", 1.0, 1), ("t", None, "b", None, 2), ("t", 3, None, 2.0, 3), ("t", 4, "d", 4.0, 4)], schema)
+    new = spark.createDataFrame([("t", 1, "a", 1.0, 2), ("t", None, "b", None, 2), ("t", 4, "d", None, 4), ("t", 4, "e", 4.0, 4)], schema)
+    changes = corrections.gold_changes(old, new)
+    assert rows(changes) == Counter([("t", 1, "a", "update", 1.0, 1.0, 1, 2), ("t", 3, None, "delete", 2.0, None, 3, None),
+                                     ("t", 4, "d", "update", 4.0, None, 4, 4), ("t", 4, "e", "insert", None, 4.0, None, 4)])
+    assert rows(corrections.follow_changes(old, changes)) == rows(new)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_removed_shows_leave_every_table_for_good(spark, sf, tmp_path):
     d, landing = data_dir(sf), str(tmp_path / "landing")
