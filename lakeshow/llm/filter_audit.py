@@ -94,30 +94,33 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number, first = number + 1, last
 
 
-def _row_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum and number of entries of every row, with the numbers of its words where the text has more rows."""
-    for batch in batches:
-        for rows, starts, terms, counts, columns in zip(*batch.columns):
-            rows, starts, counts = rows.values, starts.values.to_numpy(), counts.values.to_numpy()
-            before = np.concatenate([[0], np.cumsum(counts)])
-            numbers = [None] * len(rows)
-            for i in np.flatnonzero(rows.field("cut").to_numpy(zero_copy_only=False)):
-                numbers[i] = columns.values.to_numpy()[terms.values.to_numpy()[starts[i]:starts[i + 1]]] if columns.is_valid else []
-            yield pa.RecordBatch.from_arrays([*rows.flatten()[:4], pa.array(before[starts[1:]] - before[starts[:-1]]), pa.array(np.diff(starts).astype(np.int64)), pa.array(numbers, pa.list_(pa.int64()))],
-                                             ["about", "chars", "capitals", "symbols", "n_words", "n_distinct", "numbers"])
+def _row_sums(shard: pa.Table, numbered: pa.Table) -> pa.Table:
+    """Sum and number of entries of every row of a shard, with the numbers of its words where the text has more rows.
+    ``numbered`` has the global number of each term of the shard."""
+    rows, starts, terms, counts = (shard.column(c).combine_chunks().flatten() for c in ("rows", "starts", "terms", "counts"))
+    starts, before = starts.to_numpy(), np.concatenate([[0], np.cumsum(counts.to_numpy())])
+    columns = np.zeros(len(numbered), np.int64)
+    columns[numbered.column("term").to_numpy()] = numbered.column("number").to_numpy()
+    numbers = [None] * len(rows)
+    for i in np.flatnonzero(rows.field("cut").to_numpy(zero_copy_only=False)):
+        numbers[i] = columns[terms.to_numpy()[starts[i]:starts[i + 1]]]
+    return pa.Table.from_arrays([*rows.flatten()[:4], pa.array(before[starts[1:]] - before[starts[:-1]]), pa.array(np.diff(starts).astype(np.int64)), pa.array(numbers, pa.list_(pa.int64()))],
+                                ["about", "chars", "capitals", "symbols", "n_words", "n_distinct", "numbers"])
 
 
 def text_counts(texts: DataFrame) -> DataFrame:
     """``about`` and how many characters, capitals A-Z, symbols, words and distinct words each of ``texts`` (about, text) has."""
-    shards = save(texts.select("about", "text").mapInArrow(_shards, SHARDS), "shards")
+    shards = save(texts.select("about", "text").mapInArrow(_shards, SHARDS), "shards", group_rows=2)
     # A word's global number is that of its first entry in any shard's dictionary.
     entries = shards.select("shard", F.posexplode("words").alias("term", "word")).select("word", (F.col("shard") * TERMS + F.col("term")).alias("entry"))
     numbered = entries.select("entry", F.min("entry").over(Window.partitionBy("word")).alias("number"))
-    columns = numbered.groupBy(F.expr(f"entry div {TERMS}").alias("shard")).agg(F.sort_array(F.collect_list(F.struct("entry", "number"))).alias("columns"))
+    numbered = numbered.select(F.expr(f"entry div {TERMS}").alias("shard"), F.expr(f"entry % {TERMS}").alias("term"), "number")
     # Which words an entry stands for matters only where a text has several rows; other shards leave that behind.
     terms = F.when(F.exists("rows", lambda r: r["cut"]), F.col("terms")).alias("terms")
-    matrix = shards.select("shard", "rows", "starts", terms, "counts").join(columns, "shard", "left").select("rows", "starts", "terms", "counts", F.col("columns.number").alias("columns"))
-    sums = matrix.mapInArrow(_row_sums, f"about struct<{ABOUT}>, chars long, capitals long, symbols long, n_words long, n_distinct long, numbers array<long>")
+    matrix = shards.select("shard", "rows", "starts", terms, "counts")
+    # A shard meets its numbers as plain rows, which Spark sorts and spills, not as one value in memory.
+    sums = matrix.groupBy("shard").cogroup(numbered.groupBy("shard")).applyInArrow(
+        _row_sums, f"about struct<{ABOUT}>, chars long, capitals long, symbols long, n_words long, n_distinct long, numbers array<long>")
     sums = save(sums, "sums")
     whole = sums.where("numbers is null").drop("numbers")
     cut = sums.where("numbers is not null")

@@ -4,9 +4,11 @@ import re
 from itertools import permutations
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lakeshow.llm import filter_audit
+from lakeshow.llm.scratch import save
 
 
 def audit(docs, labels):
@@ -54,3 +56,10 @@ def test_long_texts_are_counted_in_pieces(spark):
     about = F.struct("row", F.col("row").alias("doc_id"), F.lit("").alias("part"), F.lit("").alias("print"))
     found = {r.about.row: tuple(r)[1:] for r in filter_audit.text_counts(rows.select(about.alias("about"), "text")).collect()}
     assert found == {0: (13, 0, 1, 3, 3), 1: (len(texts[1]), 0, 0, len(numbers), len(set(numbers.tolist()))), 2: (len(texts[2]), 0, 0, 2, 2), 3: (0, 0, 0, 0, 0)}
+
+
+def test_tasks_hold_few_shards_at_once(spark):
+    """Rows of several megabytes must not wait for a hundred others before they are written."""
+    saved = save(spark.range(7, numPartitions=1).withColumn("text", F.lit("x")), "wide", group_rows=2)
+    files = [pq.ParquetFile(f.removeprefix("file:").replace("///", "/")).metadata for f in saved.inputFiles()]
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) == 2 and saved.count() == 7
