@@ -33,3 +33,12 @@ def test_prefix_join_equals_brute_force(spark):
         want = brute(sets, t)
         assert set(got) == set(want)
         assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_elements_never_move_one_by_one(spark):
+    """Sets are exchanged in a few parts, not by element; equal sets count once."""
+    sets = [(i, [f"s{i // 3}e{k}" for k in range(100)]) for i in range(60)]
+    found = similar_pairs(spark.createDataFrame(sets, "id bigint, elements array<string>"), 0.9)
+    assert {tuple(r) for r in found.collect()} == {(a, b, 1.0) for a in range(60) for b in range(a + 1, 60) if a // 3 == b // 3}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan and "MapInArrow" in plan
