@@ -129,8 +129,10 @@ def _partition(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
         for kept, column in zip(columns, batch.columns):
             kept.append(column.to_numpy(zero_copy_only=False))
     out = [np.concatenate(x) for x in columns]
+    del columns, kept, column  # one copy of a partition is enough
     order = np.lexsort((out[2], out[0]))
-    out = [x[order] for x in out]
+    for i, x in enumerate(out):
+        out[i] = x[order]
     new = np.ones(len(order), bool)
     new[1:] = (out[0][1:] != out[0][:-1]) | (out[2][1:] != out[2][:-1])
     return [x[new] for x in out]

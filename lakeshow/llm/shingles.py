@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 1_000_000  # their hashes and places take about twenty times that
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
