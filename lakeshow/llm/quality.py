@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshow.llm.scratch import small_batches
 from lakeshow.llm.shingles import mix, slices, text_bytes, word_hashes
 
 SAMPLE = 20_000  # trusted and unlabelled texts each that a model learns from
@@ -99,7 +100,8 @@ def _features(texts: DataFrame, most: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(features, pa.binary())], ["id", "features"])
 
     found = texts.select(F.col("doc_id").cast("string"), "text").mapInArrow(run, "id string, features binary")
-    rows = found.orderBy(F.xxhash64("id"), "id").limit(most).select("features").toArrow().column(0).to_pylist()
+    with small_batches(texts.sparkSession):
+        rows = found.orderBy(F.xxhash64("id"), "id").limit(most).select("features").toArrow().column(0).to_pylist()
     return np.frombuffer(b"".join(rows), np.float32).reshape(-1, 256 + STATISTICS)
 
 

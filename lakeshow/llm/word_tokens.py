@@ -20,8 +20,8 @@ import regex
 from lakeshow.llm.shingles import slices, text_bytes, word_hashes
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-SLOTS = 1 << 21  # stretches remembered, one for each value of the hash's last bits
-POOL = 1 << 23  # their ids; when full, the table starts anew
+SLOTS = 1 << 20  # stretches remembered, one for each value of the hash's last bits
+POOL = 1 << 22  # their ids; when full, the table starts anew
 
 _PLAIN = regex.compile("[\x02-ÿ]*").fullmatch
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -65,7 +65,7 @@ class WordEncoder:
         return _ENCODERS[path]
 
     def _forget(self) -> None:
-        self.keys, self.begin, self.length = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64)
+        self.keys, self.begin, self.length = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.uint32), np.zeros(SLOTS, np.uint32)
         self.pool, self.used = np.zeros(POOL, np.uint32), 0
 
     def learn(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +91,7 @@ class WordEncoder:
         for first, last in slices(offsets):
             hashes, start, end, before = word_hashes(data, offsets[first:last + 1])
             slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
-            begin, length = self.begin[slot], self.length[slot]
+            begin, length = self.begin[slot].astype(np.int64), self.length[slot].astype(np.int64)
             new = np.flatnonzero(self.keys[slot] != hashes)
             if len(new):
                 unique, at = np.unique(hashes[new], return_index=True)
