@@ -53,6 +53,14 @@ def test_column_null_profile_against_duckdb(spark):
         assert g[1] == w[1] and g[3] == w[3] and g[4] == w[4] and abs(g[2] - w[2]) < 1e-6
 
 
+def test_column_null_profile_keeps_one_column_a_row(spark):
+    rows = spark.createDataFrame([(1, " "), (2, None), (2, "a")], "n long, s string")
+    profile = Q.column_null_profile(rows)
+    # An Expand would copy every row once per column, each copy with a place for all of them.
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in profile.collect()] == [("n", 0, 0.0, None, 2), ("s", 1, 1 / 3, 1, 2)]
+
+
 def test_approx_distinct_cast_within_bounds(spark):
     d = data_dir("sf0.01")
     cast = silver_cast(read_raw(spark, d, CAST))
