@@ -129,7 +129,7 @@ def _partition(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
         for kept, column in zip(columns, batch.columns):
             kept.append(column.to_numpy(zero_copy_only=False))
     out = [np.concatenate(x) for x in columns]
-    del columns, kept, column  # one copy of a partition is enough
+    columns.clear()  # one copy of a partition is enough
     order = np.lexsort((out[2], out[0]))
     for i, x in enumerate(out):
         out[i] = x[order]
