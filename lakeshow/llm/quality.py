@@ -22,6 +22,7 @@ SAMPLE = 20_000  # trusted and unlabelled texts each that a model learns from
 ACCEPTED = 0.3
 AT_ONCE = 1 << 20  # bytes of text that become features at once
 STATISTICS = 8
+ROWS_AT_ONCE, COLUMNS_AT_ONCE = 1024, 16  # of features that are scaled and averaged at once
 
 
 def text_features(column: pa.Array) -> Iterator[np.ndarray]:
@@ -51,6 +52,15 @@ def text_features(column: pa.Array) -> Iterator[np.ndarray]:
             distinct / np.maximum(1, np.sqrt(words) * 8), distinct / np.maximum(1, words), share(length) / 8, share(length < 2), counts[:, 10] / np.maximum(1, words)]).astype(np.float32)
 
 
+def _mean_and_spread(*features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of each column over all rows, a few columns at a time."""
+    found = []
+    for at in range(0, features[0].shape[1], COLUMNS_AT_ONCE):
+        block = np.concatenate([x[:, at:at + COLUMNS_AT_ONCE] for x in features])
+        found.append((block.mean(0), block.std(0) + 1e-3))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 class PositiveUnlabelled:
     """A logistic model fitted to the non-negative positive-unlabelled risk."""
 
@@ -58,14 +68,15 @@ class PositiveUnlabelled:
         self.prior, self.steps, self.batch, self.rate, self.decay, self.seed = prior, steps, batch, rate, decay, seed
 
     def fit(self, good: np.ndarray, unlabelled: np.ndarray) -> PositiveUnlabelled:
-        both = np.concatenate([good, unlabelled])
-        self.mean, self.scale = both.mean(0), both.std(0) + 1e-3
+        self.mean, self.scale = _mean_and_spread(good, unlabelled)
         good, unlabelled = self._inputs(good), self._inputs(unlabelled)
         random, w = np.random.default_rng(self.seed), np.zeros(good.shape[1])
         first, second, average = np.zeros_like(w), np.zeros_like(w), np.zeros_like(w)
         sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        picked, p, u = (np.empty((self.batch, len(w)), kind) for kind in (good.dtype, float, float))
         for step in range(1, self.steps + 1):
-            p, u = good[random.integers(0, len(good), self.batch)], unlabelled[random.integers(0, len(unlabelled), self.batch)]
+            for x, chosen in ((good, p), (unlabelled, u)):
+                chosen[:] = np.take(x, random.integers(0, len(x), self.batch), 0, picked, "clip")
             zp, zu = p @ w, u @ w
             negative = np.logaddexp(0, zu).mean() - self.prior * np.logaddexp(0, zp).mean()
             slope = u.T @ sigmoid(zu) / len(u) - self.prior * (p.T @ sigmoid(zp)) / len(p)
@@ -79,10 +90,15 @@ class PositiveUnlabelled:
         return self
 
     def _inputs(self, features: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.clip((features - self.mean) / self.scale, -6, 6), np.ones(len(features))])
+        """Scaled features and a constant, as narrow as the features are: for all texts to learn from they take most
+        of the memory."""
+        inputs = np.ones((len(features), features.shape[1] + 1), features.dtype)
+        for at in range(0, len(features), ROWS_AT_ONCE):
+            inputs[at:at + ROWS_AT_ONCE, :-1] = np.clip((features[at:at + ROWS_AT_ONCE] - self.mean) / self.scale, -6, 6)
+        return inputs
 
     def score(self, features: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self._inputs(features) @ self.weights, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self._inputs(features).astype(float) @ self.weights, -30, 30)))
 
 
 def held_out(id_col: str) -> F.Column:
@@ -101,8 +117,16 @@ def _features(texts: DataFrame, most: int) -> np.ndarray:
 
     found = texts.select(F.col("doc_id").cast("string"), "text").mapInArrow(run, "id string, features binary")
     with small_batches(texts.sparkSession):
-        rows = found.orderBy(F.xxhash64("id"), "id").limit(most).select("features").toArrow().column(0).to_pylist()
-    return np.frombuffer(b"".join(rows), np.float32).reshape(-1, 256 + STATISTICS)
+        column = found.orderBy(F.xxhash64("id"), "id").limit(most).select("features").toArrow().column(0)
+    width = 256 + STATISTICS
+    rows = np.empty((len(column), width), np.float32)
+    at = 0
+    for chunk in column.chunks:
+        # The values lie one behind the other in the chunk's last buffer.
+        if len(chunk):
+            rows[at:at + len(chunk)] = np.frombuffer(chunk.buffers()[-1], np.float32, len(chunk) * width, 4 * width * chunk.offset).reshape(-1, width)
+        at += len(chunk)
+    return rows
 
 
 class SamePrior:
