@@ -71,9 +71,25 @@ def sparse_rows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
     return codes.dictionary, np.searchsorted(entries // width, np.arange(len(texts) + 1)), entries % width, counts
 
 
+def _filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches put together while their texts fit in one shard. A word has an entry in every shard that holds it, so
+    half-filled shards would mean many more entries."""
+    held, size = [], 0
+    for batch in batches:
+        offsets = text_bytes(batch.column(1))[1]
+        own = int(offsets[-1] - offsets[0])
+        if held and size + own > SHARD:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += own
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 18
-    for batch in batches:
+    for batch in _filled(batches):
         data, offsets = text_bytes(batch.column(1))
         pieces = []
         for i, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):

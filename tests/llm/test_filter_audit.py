@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lakeshow.llm import filter_audit
-from lakeshow.llm.scratch import save
+from lakeshow.llm.scratch import save, small_batches
 
 
 def audit(docs, labels):
@@ -63,3 +63,12 @@ def test_tasks_hold_few_shards_at_once(spark):
     saved = save(spark.range(7, numPartitions=1).withColumn("text", F.lit("x")), "wide", group_rows=2)
     files = [pq.ParquetFile(f.removeprefix("file:").replace("///", "/")).metadata for f in saved.inputFiles()]
     assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) == 2 and saved.count() == 7
+
+
+def test_small_batches_share_a_shard(spark):
+    """However few texts arrive at once, a word gets one entry for each shard's worth of text."""
+    about = F.struct(F.col("id").alias("row"), F.col("id").alias("doc_id"), F.lit("").alias("part"), F.lit("").alias("print"))
+    texts = spark.range(1900, numPartitions=1).select(about.alias("about"), F.repeat(F.lit("word "), 800).alias("text"))
+    with small_batches(spark):
+        shards = texts.mapInArrow(filter_audit._shards, filter_audit.SHARDS).select(F.size("rows"), "words").collect()
+    assert [tuple(x) for x in shards] == [(1900, ["word"])]
