@@ -57,16 +57,22 @@ def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(renamed, same).drop(*[f"_key_{c}" for c in keys])
 
 
-def partition_files(df: DataFrame, partition_cols: Sequence[str], now: DataFrame | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def _rows(size: str | None) -> Column:
+    return F.count(F.lit(1)) if size is None else F.sum(size)
+
+
+def partition_files(df: DataFrame, partition_cols: Sequence[str], now: DataFrame | None = None, rows_per_file: int = ROWS_PER_FILE,
+                    size: str | None = None) -> DataFrame:
     """How many ``files`` each partition of ``df`` gets: one for about every ``rows_per_file`` rows, but no more than
-    it has ``now`` (partition columns and ``files_now``), if given."""
-    counts = df.groupBy(*partition_cols).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("files"))
+    it has ``now`` (partition columns and ``files_now``), if given. Column ``size`` says how many rows of the file a
+    row stands for, if not one."""
+    counts = df.groupBy(*partition_cols).agg(F.ceil(_rows(size) / rows_per_file).alias("files"))
     if now is None:
         return counts
     return _same_keys(counts, now, partition_cols).select(*partition_cols, F.least("files", "files_now").alias("files"))
 
 
-def cluster_within_partitions(df: DataFrame, partition_cols: Sequence[str], cluster_cols: Sequence[str], files: DataFrame) -> DataFrame:
+def cluster_within_partitions(df: DataFrame, partition_cols: Sequence[str], cluster_cols: Sequence[str], files: DataFrame, size: str | None = None) -> DataFrame:
     """Lay out each partition in the number of files that ``files`` gives it (see :func:`partition_files`), each over a
     range of the first cluster column, sorted inside. A value with more rows than a file is spread over several."""
     parts, first = list(partition_cols), cluster_cols[0]
@@ -76,13 +82,15 @@ def cluster_within_partitions(df: DataFrame, partition_cols: Sequence[str], clus
     # Files are numbered through, so that each is one task's.
     order = Window.orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("_first", F.coalesce(F.sum("files").over(order), F.lit(0)))
-    places = _same_keys(ranked.groupBy(*parts, "_rank").agg(F.count(F.lit(1)).alias("n")), files, parts)
+    places = _same_keys(ranked.groupBy(*parts, "_rank").agg(_rows(size).alias("n")), files, parts)
     share = F.sum("n").over(Window.partitionBy(*parts)) / F.col("files")
     places = places.withColumns({"_from": F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / share), "_to": F.floor((F.coalesce(F.sum("n").over(before), F.lit(0)) + F.col("n") - 1) / share)})
     total = files.agg(F.sum("files")).first()[0] or 1
     hashed = [F.col(f"`{c}`") for c, kind in df.dtypes if "map<" not in kind]
     spread = F.col("_from") + F.pmod(F.xxhash64(*hashed), F.col("_to") - F.col("_from") + 1)
-    placed = _same_keys(ranked, places.select(*parts, "_rank", "_first", "_from", "_to"), [*parts, "_rank"]).withColumn("_file", F.col("_first") + spread)
+    # At most RANKS places for each partition: small enough to be sent to the rows, which then move only once.
+    places = F.broadcast(places.select(*parts, "_rank", "_first", "_from", "_to"))
+    placed = _same_keys(ranked, places, [*parts, "_rank"]).withColumn("_file", F.col("_first") + spread)
     return placed.repartitionById(int(total), F.col("_file").cast("int")).sortWithinPartitions(*parts, *cluster_cols).select(*df.columns)
 
 

@@ -4,7 +4,8 @@ Each input is made distinct on the columns it contributes before the joins, so t
 is already distinct and no shuffle of the fanned-out rows is needed. Shows whose fan-out
 (episodes x genres x credits) exceeds a task budget are salted: their episodes are spread over
 several sub-keys and their genre and cast rows are copied to each, so one very large show is
-produced by many tasks instead of one.
+produced by many tasks instead of one. Genres and credits travel as lists beside their episode and
+are unfolded last, so only rows of episodes are shuffled into the files they are written to.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshow.functions.columns import year_or_unknown
-from lakeshow.operators.layout import cluster_within_partitions, partition_files
+from lakeshow.operators.layout import ROWS_PER_FILE, cluster_within_partitions, partition_files
 from lakeshow.operators.skew import DEFAULT_ROWS_PER_TASK, SALT, replicate_rows, salt_plan, salt_rows
-from lakeshow.operators.storage import Lakehouse, replace_buckets
+from lakeshow.operators.storage import Lakehouse, remove_own_dir, replace_buckets, scratch_dir
 from lakeshow.plans.silver import silver_cast, silver_episodes, silver_shows
 from lakeshow.sources.landed import CAST, EPISODES, SHOWS, read_raw, run_timestamp
 
@@ -27,14 +28,26 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_show_data(
+LISTED = 1000  # rows of a show that one list holds
+
+
+def _lists(df: DataFrame, name: str) -> DataFrame:
+    """The distinct rows of each show as lists ``name`` of about ``LISTED`` at most."""
+    rows = df.where("show_id is not null").dropDuplicates()
+    others = [c for c in df.columns if c != "show_id"]
+    long = rows.groupBy("show_id").agg(F.ceil(F.count(F.lit(1)) / LISTED).alias("_lists")).where("_lists > 1")
+    part = F.pmod(F.xxhash64(*others), F.coalesce("_lists", F.lit(1)))
+    return rows.join(long, "show_id", "left").groupBy("show_id", part.alias("_part")).agg(
+        F.collect_list(F.struct(*others)).alias(name)).drop("_part")
+
+
+def episodes_with_lists(
     episodes: DataFrame,
     shows: DataFrame,
     cast: DataFrame,
-    at: dt.datetime | None = None,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
-    """Fact rows from silver episodes, shows and cast (distinct on the eleven data columns)."""
+    """Distinct silver episodes, each with lists of its show's genres and credits."""
     eps = episodes.select(
         "show_id", "season", "episode_name", "airdate", "runtime",
         year_or_unknown("airdate").alias("airdate_year"),
@@ -58,15 +71,30 @@ def fact_show_data(
         .repartition("show_id", SALT)
         .dropDuplicates()
     )
-    genres_rep = replicate_rows(genres.dropDuplicates(), plan, ["show_id"])
-    credits_rep = replicate_rows(credits.dropDuplicates(), plan, ["show_id"])
-    fact = (
+    genres_rep = replicate_rows(_lists(genres, "_genres"), plan, ["show_id"])
+    credits_rep = replicate_rows(_lists(credits, "_credits"), plan, ["show_id"])
+    return (
         eps_salted.join(genres_rep, ["show_id", SALT], "left")
         .join(credits_rep, ["show_id", SALT], "left")
         .drop(SALT)
-        .withColumn("_created_at", run_timestamp(at))
     )
-    return fact.select(*FACT_COLUMNS)
+
+
+def unfold_lists(listed: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """The fact rows of :func:`episodes_with_lists`: one for each genre and credit of an episode."""
+    rows = listed.withColumn("_genre", F.explode_outer("_genres")).withColumn("_credit", F.explode_outer("_credits"))
+    return rows.select("*", "_genre.*", "_credit.*").withColumn("_created_at", run_timestamp(at)).select(*FACT_COLUMNS)
+
+
+def fact_show_data(
+    episodes: DataFrame,
+    shows: DataFrame,
+    cast: DataFrame,
+    at: dt.datetime | None = None,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
+    """Fact rows from silver episodes, shows and cast (distinct on the eleven data columns)."""
+    return unfold_lists(episodes_with_lists(episodes, shows, cast, rows_per_task), at)
 
 
 def fact_from_raw(spark: SparkSession, data_dir: str, at=None, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
@@ -98,19 +126,26 @@ def cluster_fact(lake: Lakehouse) -> DataFrame:
     return lake.table("silver", "fact_show_data").select(*FACT_COLUMNS)
 
 
-def write_fact(lake: Lakehouse, fact: DataFrame) -> DataFrame:
-    """Write the fact table partitioned by air year and clustered by show within each year.
+def write_fact(lake: Lakehouse, episodes: DataFrame, shows: DataFrame, cast: DataFrame, at: dt.datetime | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write the fact table partitioned by air year, each file of a year over a range of shows.
 
-    A rebalance on the year (adaptive execution splits oversized years and merges small ones)
-    avoids the sampling pass of a range partitioning, which would run the whole fan-out join
-    a second time; years that come out in several files are then clustered from the written table."""
-    laid_out = fact.hint("rebalance", "airdate_year").sortWithinPartitions("airdate_year", "show_id", "season")
+    Episodes are dealt to the files before their genres and credits are unfolded, so the many fact rows are
+    neither shuffled nor written twice. A show that fills several files is spread over them."""
+    scratch, year = scratch_dir(lake.spark, "fact-episodes"), ["airdate_year"]
+    of = lambda lists: F.greatest(F.coalesce(F.size(lists), F.lit(0)), F.lit(1)).cast("bigint")
+    episodes_with_lists(episodes, shows, cast).withColumn("_rows", of("_genres") * of("_credits")).write.parquet(scratch)
+    listed = lake.spark.read.parquet(scratch)
+    files = partition_files(listed, year, rows_per_file=rows_per_file, size="_rows")
+    dealt = cluster_within_partitions(listed, year, ["show_id"], files, size="_rows")
+    laid_out = unfold_lists(dealt, at).sortWithinPartitions("airdate_year", "show_id", "season")
     lake.write(laid_out, "silver", "fact_show_data", partition_by=["airdate_year"])
-    return cluster_fact(lake)
+    remove_own_dir(lake.spark, scratch)
+    return lake.table("silver", "fact_show_data").select(*FACT_COLUMNS)
 
 
 def build_fact_show_data(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, at=None) -> DataFrame:
-    return write_fact(lake or Lakehouse(spark), fact_from_raw(spark, data_dir, at))
+    raw = (read_raw(spark, data_dir, table) for table in (EPISODES, SHOWS, CAST))
+    return write_fact(lake or Lakehouse(spark), *(silver(df) for silver, df in zip((silver_episodes, silver_shows, silver_cast), raw)), at)
 
 
 # Expected-result SQL (DuckDB) for the fact rows, without the run timestamp.

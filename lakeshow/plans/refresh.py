@@ -18,7 +18,7 @@ from lakeshow.operators.storage import Lakehouse
 from lakeshow.operators.upsert import upsert
 from lakeshow.operators.versions import latest_per_key
 from lakeshow.plans import bronze, gold, silver
-from lakeshow.plans.fact import cluster_fact, fact_show_data, write_fact
+from lakeshow.plans.fact import cluster_fact, write_fact
 from lakeshow.plans.silver import SILVER_EPISODES_COLUMNS
 from lakeshow.sources.landed import CAST, EPISODES, SHOWS, read_raw
 
@@ -96,9 +96,7 @@ def _write_layer(spark: SparkSession, data_dir: str, layer: str, lake: Lakehouse
         return
     _write_all([lambda t=t, df=df: lake.write(df, layer, t) for t, df in frames.items()])
     if layer == "silver":
-        fact = fact_show_data(lake.table("silver", "episodes"), lake.table("silver", "shows"),
-                              lake.table("silver", "cast"), at)
-        write_fact(lake, fact)
+        write_fact(lake, *(lake.table("silver", t) for t in ("episodes", "shows", "cast")), at)
 
 
 def _finished_layers(lake: Lakehouse, run_id: str) -> set[str]:

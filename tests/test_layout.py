@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshow.operators.layout import cluster_within_partitions, partition_files, value_bounds, value_rank, zorder
+from lakeshow.operators.storage import Lakehouse
+from lakeshow.plans.fact import write_fact
 
 
 def ranges(path, spark, partition, column):
@@ -53,3 +55,21 @@ def test_zorder_of_text_skips_files(spark, tmp_path):
     found = spark.read.parquet(str(tmp_path / "z"))
     touched = lambda cond: found.where(cond).select(F.input_file_name()).distinct().count()
     assert found.count() == 128 * 128 and touched(F.col("name").endswith("0017")) <= 8 and touched(F.col("n") == 17) <= 8
+
+
+def test_fact_rows_are_not_shuffled(spark, tmp_path):
+    # One show of 40 episodes, 1200 credits and two genres, made up for the test: 96,000 rows from 40 episodes.
+    episodes = spark.range(40).select(F.lit(1).cast("long").alias("show_id"), F.lit(1).cast("long").alias("season"), F.concat(F.lit("Part "), "id").alias("episode_name"),
+                                      F.when(F.col("id") < 30, "2001-05-06").otherwise("2002").alias("airdate"), F.lit(30).cast("long").alias("runtime"))
+    shows = spark.createDataFrame([(1, "Show", "English", g) for g in ("Drama", None)], "show_id long, show_name string, language string, genre string")
+    cast = spark.range(1200).select(F.lit(1).cast("long").alias("show_id"), F.col("id").cast("string").alias("person_name"), F.lit(None).cast("string").alias("character_name"))
+    lake = Lakehouse(spark, root=str(tmp_path), prefix="unshuffled_")
+    shuffled = []
+    write = lake.write
+    lake.write = lambda df, *args, **kwargs: shuffled.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, *args, **kwargs)
+    table = write_fact(lake, episodes, shows, cast, rows_per_file=20_000)
+    above = shuffled[0][:shuffled[0].rindex("Generate explode")]
+    assert "Repartition" not in above and "Rebalance" not in above
+    assert table.count() == table.distinct().count() == 40 * 2 * 1200
+    files = table.select("airdate_year", F.input_file_name().alias("file")).distinct().groupBy("airdate_year").count()
+    assert {r[0]: r[1] > 1 for r in files.collect()} == {2001: True, 2002: True}
