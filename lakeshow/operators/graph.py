@@ -44,9 +44,11 @@ def connected_components(edges: DataFrame, node: str = "person_id", via: str = "
 
 
 def _majority(edges: DataFrame, voters: DataFrame, current: DataFrame, key: str, voter: str) -> DataFrame:
-    """The label that most of each ``key``'s voters have: its current one if that is among the best, else the smallest."""
-    votes = edges.join(voters.select(voter, "label"), voter).groupBy(key, "label").agg(F.count(F.lit(1)).alias("n"))
-    known = votes.join(current.select(key, F.col("label").alias("own")), key)
+    """The label that most of each ``key``'s voters have: its current one if that is among the best, else the smallest.
+
+    Labels are compact on disk and many in memory, so they are merged and never broadcast through the driver."""
+    votes = edges.join(voters.select(voter, "label").hint("merge"), voter).groupBy(key, "label").agg(F.count(F.lit(1)).alias("n"))
+    known = votes.join(current.select(key, F.col("label").alias("own")).hint("merge"), key)
     changes = ~F.col("label").eqNullSafe(F.col("own"))
     best = F.min(F.struct((-F.col("n")).alias("n"), changes.alias("changed"), "label")).alias("best")
     return known.groupBy(key).agg(best).select(key, "best.label", "best.changed")

@@ -1,4 +1,6 @@
-from lakeshow.operators.graph import label_propagation
+from pyspark.sql import functions as F
+
+from lakeshow.operators.graph import _majority, label_propagation
 from lakeshow.plans import graphs
 from lakeshow.plans.silver import silver_cast
 from lakeshow.sources.landed import CAST, read_raw
@@ -118,3 +120,12 @@ def test_show_similarity_matches_brute_force(spark):
     got = {(r.show_a, r.show_b): (r.shared, r.jaccard) for r in graphs.show_similarity_shared_cast(cast).collect()}
     assert set(got) == set(want)
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-12 for k in want)
+
+
+def test_labels_are_not_broadcast(spark):
+    edges = spark.createDataFrame([(1, 7), (2, 7), (2, 8), (3, 8)], "person_id long, show_id long")
+    people = edges.select("person_id").distinct().withColumn("label", F.col("person_id"))
+    shows = edges.select("show_id").distinct().withColumn("label", F.lit(None).cast("long"))
+    labels = _majority(edges, people, shows, "show_id", "person_id")
+    assert sorted((r.show_id, r.label) for r in labels.collect()) == [(7, 1), (8, 2)]
+    assert "Broadcast" not in labels._jdf.queryExecution().executedPlan().toString()
