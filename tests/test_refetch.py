@@ -118,3 +118,10 @@ def test_landing_round_trip_through_json_scan(spark, tmp_path):
     # Well-typed ids read back the same through the JSON reader and the typed parser.
     assert Counter(r.id for r in scanned.collect() if r.id is not None) == Counter(
         r.id for r in parsed.collect() if r.id is not None)
+
+
+def test_small_bodies_are_written_by_many_tasks(spark, tmp_path):
+    bodies = spark.range(40).select(F.lit("episodes").alias("endpoint"), F.col("id").alias("show_id"), F.lit("[]").alias("body"))
+    api.land_bodies(bodies, str(tmp_path))
+    files = [f.name for f in tmp_path.rglob("part-*")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 4
